@@ -108,6 +108,16 @@ def _result_rules(style: str) -> dict[str, Column]:
     }
 
 
+def clean_results_columns(style: str = "observed") -> list[Column]:
+    """The five clean result columns as expressions over the raw text columns."""
+    return [expr.alias(name) for name, expr in _result_rules(style).items()]
+
+
+def clean_races_columns() -> list[Column]:
+    """The six clean race columns as expressions over the raw text columns."""
+    return [expr.alias(name) for name, expr in _race_rules().items()]
+
+
 def _keep_condition(df: DataFrame, required: tuple[str, ...]) -> Column:
     cond = F.lit(True)
     for c in required:
