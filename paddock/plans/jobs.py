@@ -18,6 +18,8 @@ from paddock.session import work_folder
 from paddock.sinks import yearly_json
 from paddock.sources import landing
 from paddock.sources.tables import landing_files, raw_feed, raw_races, raw_results
+from paddock.streaming import feed as feed_stream
+from paddock.streaming import landing as landing_stream
 
 
 def _clean(spark: SparkSession, data_dir: str, style: str = "observed"):
@@ -298,3 +300,31 @@ def incremental_yearly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = feed.upsert_results(results, feed.current_values(_passing(spark, data_dir)))
     pipeline.refresh_yearly_json(report.race_report(races, merged.drop("updated_at")), out)
     return yearly_json.read_yearly_json(spark, out)
+
+
+# --- streams, run until the available input is consumed ---------------------
+
+def landing_file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest landed files as a stream; returns the per-file rows of the manifest."""
+    work = work_folder(spark, "landing-stream")
+    stream = landing_stream.read_landing_stream(spark, data_dir, "landing_files.parquet")
+    landing_stream.start_landing_stream(stream, f"{work}/tables", f"{work}/checkpoint").awaitTermination()
+    return pipeline.ingested_files(spark, f"{work}/tables")
+
+
+def feed_clean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the delivery log as a stream; returns the clean feed table."""
+    work = work_folder(spark, "feed-clean")
+    stream = feed_stream.read_feed_stream(spark, data_dir, "result_feed.parquet")
+    feed_stream.start_clean_stream(stream, f"{work}/clean", f"{work}/quarantine",
+                                   f"{work}/checkpoint").awaitTermination()
+    return feed_stream.read_clean_feed(spark, f"{work}/clean")
+
+
+def feed_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the race report current from the delivery stream; returns the live report."""
+    work = work_folder(spark, "feed-report")
+    stream = feed_stream.read_feed_stream(spark, data_dir, "result_feed.parquet")
+    feed_stream.start_report_stream(stream, clean_races(spark, data_dir), f"{work}/state",
+                                    f"{work}/checkpoint").awaitTermination()
+    return feed_stream.read_live_report(spark, f"{work}/state")

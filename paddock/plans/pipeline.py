@@ -58,7 +58,8 @@ def ingest_landed_files(files: DataFrame, target: str, run_id: str | None = None
     spark = files.sparkSession
     run_id = run_id or uuid.uuid4().hex
     if _exists(spark, f"{target}/{MANIFEST}"):
-        done = ingested_files(spark, target).select("path")
+        done = (spark.read.parquet(f"{target}/{MANIFEST}")
+                .where(F.col("run_id") != run_id).select("path"))
         files = files.join(done, "path", "left_anti")
     files = files.persist(StorageLevel.MEMORY_AND_DISK)
     try:
