@@ -25,7 +25,9 @@ NULL_TOKENS = (
 # cast accepts, and words such as "inf" or "NaN" do not match.
 _DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 _HAS_EXPONENT = r"[eE]"
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space trimmed from both ends: space, tab, line feed, vertical tab,
+# form feed and carriage return.
+_EDGE_SPACE = " \t\n\x0b\f\r"
 
 # Clock times: 24-hour H:mm[:ss[.ffffff]][Z] and 12-hour h:mm[:ss] AM|PM.
 _CLOCK_24 = r"^(\d{1,2}):(\d{2})(?::(\d{2})(?:\.\d{1,6})?)?Z?$"
@@ -43,7 +45,7 @@ def _col(c: Column | str) -> Column:
 
 
 def _trimmed(c: Column) -> Column:
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.btrim(c, F.lit(_EDGE_SPACE))
 
 
 def integer_rule(c: Column | str) -> Column:
