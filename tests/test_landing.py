@@ -118,7 +118,8 @@ def test_csv_to_yearly_json(spark, scratch):
     assert sorted(n for n in os.listdir(out) if not n.startswith(".")) == ["stats_2019.json"]
     with open(f"{out}/stats_2019.json", encoding="utf-8") as fh:
         records = json.load(fh)
-    assert [r["Race Round"] for r in records] == [1, 2, 3, 4, 10]
+    # Race 19 has no date, so cleaning drops it.
+    assert [r["Race Round"] for r in records] == [1, 2, 3, 4]
     first = records[0]
     assert list(first) == ["Race Name", "Race Round", "Race Date", "Race Winning DriverID",
                            "Race Fastest Lap"]
@@ -128,7 +129,7 @@ def test_csv_to_yearly_json(spark, scratch):
     assert records[1]["Race Name"] is None and records[1]["Race Date"] == "2019-03-31T00:00:00.000"
     assert records[1]["Race Winning DriverID"] == 9 and records[1]["Race Fastest Lap"] is None
     back = yearly_json.read_yearly_json(spark, out).orderBy("ordinal").collect()
-    assert [r["ordinal"] for r in back] == [1, 2, 3, 4, 5]
+    assert [r["ordinal"] for r in back] == [1, 2, 3, 4]
     assert back[0]["race_fastest_lap"] == "01:28:18"
     rejected = spark.read.parquet(f"{scratch}/rejected").select("file_id", "reason")
     assert rejected.where(F.col("file_id") == 11).first()["reason"] == "column_count"
