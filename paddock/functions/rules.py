@@ -143,3 +143,23 @@ def lap_duration(c: Column | str) -> Column:
     seconds = F.regexp_extract(c, _LAP, 2)
     tenths = F.substring(F.regexp_extract(c, _LAP, 3), 1, 1)
     return F.when(c.rlike(_LAP), F.concat(minutes, F.lit(":"), seconds, F.lit("."), tenths))
+
+
+# Fixed-width lap layouts, per lap style: the digits of a lap, read as one
+# integer, order laps exactly as their text does, so a minimum can be taken on
+# a 64-bit key (hash aggregation) and turned back into text.
+_LAP_LAYOUTS = {
+    "observed": (6, r"^(\d\d)(\d\d)(\d\d)$", "$1:$2:$3"),
+    "specified": (5, r"^(\d\d)(\d\d)(\d)$", "$1:$2.$3"),
+}
+
+
+def lap_key(c: Column | str) -> Column:
+    """The digits of a normalized lap as a BIGINT whose order is the lap order."""
+    return F.regexp_replace(_col(c), r"\D", "").try_cast("long")
+
+
+def lap_from_key(key: Column | str, style: str = "observed") -> Column:
+    """Turn a :func:`lap_key` back into the lap text of ``style``."""
+    width, pattern, layout = _LAP_LAYOUTS[style]
+    return F.regexp_replace(F.lpad(_col(key).cast("string"), width, "0"), pattern, layout)

@@ -39,12 +39,12 @@ def races_without_results(clean_races: DataFrame, clean_results: DataFrame) -> D
 
 
 def per_race_results(clean_results: DataFrame) -> DataFrame:
-    """One row per race id of the results: rows, position-1 rows, best position, fastest lap."""
+    """One row per race id of the results: rows, position-1 rows, best position, laps recorded."""
     return clean_results.groupBy("raceId").agg(
         F.count(F.lit(1)).alias("result_rows"),
         F.count_if(_is_winner()).alias("winning_rows"),
         F.min("position").alias("best_position"),
-        F.min("fastestLapTime").alias("fastest_lap"),
+        F.count("fastestLapTime").alias("laps"),
     )
 
 
@@ -110,7 +110,7 @@ def join_coverage_counts(clean_races: DataFrame, clean_results: DataFrame) -> Da
         F.sum("_n").cast("long").alias("k"), F.count(F.lit(1)).alias("d"))
     results = per_race_results(clean_results).select(
         "raceId", F.col("result_rows").alias("n"), F.col("winning_rows").alias("w"),
-        "fastest_lap")
+        "laps")
     both = per_race.join(results, "raceId", "full")
     k = F.coalesce(F.col("k"), F.lit(0))
     n = F.coalesce(F.col("n"), F.lit(0))
@@ -125,8 +125,8 @@ def join_coverage_counts(clean_races: DataFrame, clean_results: DataFrame) -> Da
         F.coalesce(F.sum(report_rows), F.lit(0)).cast("long").alias("report_rows"),
         F.coalesce(F.sum(F.when(known & (w == 0), F.col("d"))), F.lit(0)).cast("long")
         .alias("null_winner_rows"),
-        F.coalesce(F.sum(F.when(known & F.col("fastest_lap").isNull(), report_rows)), F.lit(0))
-        .cast("long").alias("null_lap_rows"),
+        F.coalesce(F.sum(F.when(known & (F.coalesce(F.col("laps"), F.lit(0)) == 0),
+                                report_rows)), F.lit(0)).cast("long").alias("null_lap_rows"),
         F.count_if(report_rows > 1).alias("multi_row_races"),
     )
 

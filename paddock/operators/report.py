@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.functions.rules import lap_from_key, lap_key
+
 RACE_COLUMNS = ("raceId", "year", "round", "name", "date", "time")
 RESULT_COLUMNS = ("resultId", "raceId", "driverId", "position", "fastestLapTime")
 JOINED_COLUMNS = RACE_COLUMNS + RESULT_COLUMNS[:1] + RESULT_COLUMNS[2:]
@@ -107,28 +109,49 @@ def distinct_races(races: DataFrame) -> DataFrame:
     return races.select("raceId", "name", "round", "date_time").distinct()
 
 
-def fastest_lap(races: DataFrame, results: DataFrame) -> DataFrame:
+def fastest_lap(races: DataFrame, results: DataFrame, style: str = "observed") -> DataFrame:
     """Smallest lap per race id found in either input; null when it has no lap.
 
-    Laps are fixed-width text, so the text minimum is the shortest lap.  No
-    join is needed: race ids are unioned with the result laps and one
-    map-side-combined aggregate takes the minimum.
+    Laps of one style have a fixed width, so the smallest text is the shortest
+    lap.  No join is needed: race ids are unioned with the result laps and one
+    map-side-combined aggregate takes the minimum, on the lap's integer key so
+    the aggregation is a hash aggregation.
     """
-    ids = races.select("raceId", F.lit(None).cast("string").alias("lap"))
-    laps = results.select("raceId", F.col("fastestLapTime").alias("lap"))
+    ids = races.select("raceId", F.lit(None).cast("long").alias("_lap"))
+    laps = results.select("raceId", lap_key("fastestLapTime").alias("_lap"))
     return (ids.unionByName(laps).groupBy("raceId")
-            .agg(F.min("lap").alias("fastest_lap")))
+            .agg(F.min("_lap").alias("_lap"))
+            .select("raceId", lap_from_key("_lap", style).alias("fastest_lap")))
 
 
 def _per_race_results(results: DataFrame) -> DataFrame:
-    """One row per (raceId, position-1 driver or null): its count and minimum lap."""
+    """One row per (raceId, position-1 driver or null): its row count and minimum lap key."""
     winner = F.when(_is_winner(), F.col("driverId"))
     return results.groupBy("raceId", winner.alias("_winner")).agg(
         F.count(F.lit(1)).alias("_rows"),
-        F.min("fastestLapTime").alias("_lap"),
+        F.min(lap_key("fastestLapTime")).alias("_lap"),
     )
 
 
+def _winners_and_lap(results: DataFrame, style: str) -> DataFrame:
+    """Per race id: one row per winning driver with its row count ``_w``, or one null row.
+
+    Results are read once.  Their aggregate per (race, winner) is tiny next to
+    the results, and a window over it per race adds the race's fastest lap and
+    whether it has any winner, so no second pass over the results is needed.
+    """
+    race = Window.partitionBy("raceId")
+    per = _per_race_results(results).select(
+        "*",
+        F.min("_lap").over(race).alias("_race_lap"),
+        F.max(F.col("_winner").isNotNull()).over(race).alias("_has_winner"),
+    )
+    return (per.where(F.col("_winner").isNotNull() | ~F.col("_has_winner"))
+            .select("raceId", F.col("_winner").alias("driverId"),
+                    F.when(F.col("_winner").isNotNull(), F.col("_rows")).alias("_w"),
+                    lap_from_key("_race_lap", style).alias("fastestLapTime")))
+
+
 def _race_versions(races: DataFrame) -> DataFrame:
     """Distinct race versions, each with ``_k``: the clean calendar rows of its id."""
     if "date_time" not in races.columns:
@@ -139,15 +162,9 @@ def _race_versions(races: DataFrame) -> DataFrame:
     return versions.withColumn("_k", F.sum("_n").over(Window.partitionBy("raceId"))).drop("_n")
 
 
-def _attach(races: DataFrame, results: DataFrame, with_lap: bool) -> DataFrame:
-    per_race = _per_race_results(results)
-    winners = per_race.where(F.col("_winner").isNotNull()).select(
-        "raceId", F.col("_winner").alias("driverId"), F.col("_rows").alias("_w")
-    )
-    rows = _race_versions(races).join(winners, "raceId", "left")
-    if with_lap:
-        laps = per_race.groupBy("raceId").agg(F.min("_lap").alias("fastestLapTime"))
-        rows = rows.join(laps, "raceId", "left")
+def _attach(races: DataFrame, results: DataFrame, with_lap: bool,
+            style: str = "observed") -> DataFrame:
+    rows = _race_versions(races).join(_winners_and_lap(results, style), "raceId", "left")
     copies = F.when(F.col("driverId").isNull(), F.lit(1)).otherwise(F.col("_w") * F.col("_k"))
     rows = rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies.cast("int"))))
     cols = ["raceId", "name", "round", "date_time", "driverId"]
@@ -164,19 +181,23 @@ def attach_winner(races: DataFrame, results: DataFrame) -> DataFrame:
     return _attach(races, results, with_lap=False)
 
 
-def attach_fastest_lap(races: DataFrame, results: DataFrame) -> DataFrame:
-    """:func:`attach_winner` plus each race's fastest lap (many-to-one)."""
-    return _attach(races, results, with_lap=True)
+def attach_fastest_lap(races: DataFrame, results: DataFrame, style: str = "observed") -> DataFrame:
+    """:func:`attach_winner` plus each race's fastest lap (many-to-one).
+
+    ``style`` is the lap style the results were cleaned with.
+    """
+    return _attach(races, results, with_lap=True, style=style)
 
 
-def race_report(races: DataFrame, results: DataFrame) -> DataFrame:
+def race_report(races: DataFrame, results: DataFrame, style: str = "observed") -> DataFrame:
     """The race report: per distinct race version, its winner(s) and fastest lap.
 
     ``races`` and ``results`` are the clean tables.  Results whose race id has
     no clean race are left out; races without results keep one row with a
-    null winner and lap.
+    null winner and lap.  ``style`` is the lap style the results were cleaned
+    with.
     """
-    return attach_fastest_lap(races, results).select(
+    return attach_fastest_lap(races, results, style).select(
         "raceId",
         F.col("name").alias("race_name"),
         F.col("round").alias("race_round"),

@@ -149,7 +149,8 @@ def project_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_specified_style(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report with the brief's column names and ``MM:SS.t`` laps."""
-    return report.specified_style(report.race_report(*_clean(spark, data_dir, "specified")))
+    races, results = _clean(spark, data_dir, "specified")
+    return report.specified_style(report.race_report(races, results, "specified"))
 
 
 def split_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

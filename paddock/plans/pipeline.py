@@ -90,7 +90,7 @@ def csv_to_yearly_json(files: DataFrame, out_dir: str, rejected_dir: str,
     races = clean_races(landing.admitted_records(files, "races").drop("file_id", "record"))
     results = clean_results(
         landing.admitted_records(files, "results").drop("file_id", "record"), style)
-    return yearly_json.write_yearly_json(race_report(races, results), out_dir)
+    return yearly_json.write_yearly_json(race_report(races, results, style), out_dir)
 
 
 def changed_years(report: DataFrame, out_dir: str) -> DataFrame:
