@@ -61,17 +61,17 @@ def ingest_landed_files(files: DataFrame, target: str, run_id: str | None = None
         done = (spark.read.parquet(f"{target}/{MANIFEST}")
                 .where(F.col("run_id") != run_id).select("path"))
         files = files.join(done, "path", "left_anti")
-    files = files.persist(StorageLevel.MEMORY_AND_DISK)
+    checked = landing.check_files(files).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for dataset in ("races", "results"):
-            (landing.admitted_records(files, dataset).write.mode("overwrite")
+            (landing.records_of(checked, dataset).write.mode("overwrite")
              .parquet(f"{target}/raw_{dataset}/run_id={run_id}"))
-        checks = landing.checked_files(files)
+        checks = landing.file_checks(checked)
         (checks.where(~F.col("admitted")).select("file_id", "path", "dataset", "reason")
          .write.mode("overwrite").parquet(f"{target}/quarantine/run_id={run_id}"))
         (checks.write.mode("overwrite").parquet(f"{target}/{MANIFEST}/run_id={run_id}"))
     finally:
-        files.unpersist()
+        checked.unpersist()
     return spark.read.parquet(f"{target}/{MANIFEST}/run_id={run_id}").select(*FILE_COLUMNS)
 
 
@@ -84,13 +84,17 @@ def csv_to_yearly_json(files: DataFrame, out_dir: str, rejected_dir: str,
     nothing.  Admitted records are cleaned, reported per race and published.
     Each run is a full reload.  Returns the years written.
     """
-    (landing.checked_files(files).where(~F.col("admitted"))
-     .select("file_id", "path", "dataset", "reason")
-     .write.mode("overwrite").parquet(rejected_dir))
-    races = clean_races(landing.admitted_records(files, "races").drop("file_id", "record"))
-    results = clean_results(
-        landing.admitted_records(files, "results").drop("file_id", "record"), style)
-    return yearly_json.write_yearly_json(race_report(races, results, style), out_dir)
+    checked = landing.check_files(files).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        (landing.file_checks(checked).where(~F.col("admitted"))
+         .select("file_id", "path", "dataset", "reason")
+         .write.mode("overwrite").parquet(rejected_dir))
+        races = clean_races(landing.records_of(checked, "races").drop("file_id", "record"))
+        results = clean_results(
+            landing.records_of(checked, "results").drop("file_id", "record"), style)
+        return yearly_json.write_yearly_json(race_report(races, results, style), out_dir)
+    finally:
+        checked.unpersist()
 
 
 def changed_years(report: DataFrame, out_dir: str) -> DataFrame:
@@ -103,7 +107,7 @@ def changed_years(report: DataFrame, out_dir: str) -> DataFrame:
     """
     spark = report.sparkSession
     new = yearly_json.numbered_lines(report).select("year", "ordinal", F.col("line").alias("new"))
-    if not _exists(spark, out_dir):
+    if not yearly_json.published_years_exist(spark, out_dir):
         return new.select("year").distinct()
     old = yearly_json.published_lines(spark, out_dir).select(
         "year", "ordinal", F.col("line").alias("old"))
@@ -115,11 +119,27 @@ def changed_years(report: DataFrame, out_dir: str) -> DataFrame:
 def refresh_yearly_json(report: DataFrame, out_dir: str) -> list[int]:
     """Rewrite only the yearly files whose records change; returns the years rewritten.
 
+    The report is computed once into a staging table beside the output, which
+    both the comparison and the rewrite read, and which is removed afterwards.
     The set of years is bounded by the race calendar, so it is collected to
     pick the rows to rewrite; the rows themselves stay distributed.
     """
-    years = [r["year"] for r in changed_years(report, out_dir).collect()]
-    if not years:
-        return []
-    tagged = report.where(F.year("race_date").isin(years))
-    return yearly_json.write_yearly_json(tagged, out_dir)
+    spark = report.sparkSession
+    staging = f"{out_dir.rstrip('/')}/_report-{uuid.uuid4().hex[:12]}"
+    report.write.parquet(staging)
+    try:
+        staged = spark.read.parquet(staging)
+        years = [r["year"] for r in changed_years(staged, out_dir).collect()]
+        if not years:
+            return []
+        return yearly_json.write_yearly_json(
+            staged.where(F.year("race_date").isin(years)), out_dir)
+    finally:
+        _remove(spark, staging)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder this module created in the same run."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)

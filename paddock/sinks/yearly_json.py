@@ -108,6 +108,13 @@ def _publish_staged(spark: SparkSession, staging: str, out_dir: str) -> list[int
     return sorted(years)
 
 
+def published_years_exist(spark: SparkSession, out_dir: str) -> bool:
+    """Whether ``out_dir`` holds any published ``stats_{year}.json`` file."""
+    fs, _, jvm = _hadoop_fs(spark, out_dir)
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/stats_*.json"))
+    return found is not None and len(found) > 0
+
+
 def published_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     """``(year, ordinal, line)`` of every published ``stats_{year}.json`` under ``out_dir``.
 

@@ -129,11 +129,33 @@ def admitted_records(files: DataFrame, dataset: str) -> DataFrame:
     return _explode_records(_checked(files, dataset).where(F.col("admitted")), dataset)
 
 
+FILE_CHECK_COLUMNS = ("file_id", "path", "dataset", "admitted", "reason", "records")
+
+
+def check_files(files: DataFrame) -> DataFrame:
+    """Every landed file of both datasets, parsed and checked against its contract.
+
+    The result keeps the parsed header and data lines, so a caller that needs
+    both the per-file checks and the records can persist it and parse each
+    body once.
+    """
+    return _checked(files, "races").unionByName(_checked(files, "results"))
+
+
+def file_checks(checked: DataFrame) -> DataFrame:
+    """Per-file rows of :func:`check_files`: admitted, reason and record count."""
+    return checked.select(*FILE_CHECK_COLUMNS)
+
+
+def records_of(checked: DataFrame, dataset: str) -> DataFrame:
+    """Records of the admitted files of ``dataset`` in :func:`check_files` output."""
+    admitted = checked.where((F.col("dataset") == dataset) & F.col("admitted"))
+    return _explode_records(admitted, dataset)
+
+
 def checked_files(files: DataFrame) -> DataFrame:
     """Contract checks of every landed file, both datasets, with ``dataset``."""
-    cols = ["file_id", "path", "dataset", "admitted", "reason", "records"]
-    return _checked(files, "races").select(*cols).unionByName(
-        _checked(files, "results").select(*cols))
+    return file_checks(check_files(files))
 
 
 def scan_records(files: DataFrame, dataset: str) -> DataFrame:

@@ -116,3 +116,11 @@ def test_report_does_not_depend_on_time_zone_or_partitions(spark):
         spark.conf.set("spark.sql.session.timeZone", old_tz)
     assert other == same_dir
     assert base  # the smallest tables give a non-empty report
+
+
+def test_refresh_into_empty_folder_writes_every_year(spark, scratch):
+    report = _report(spark)
+    years = pipeline.refresh_yearly_json(report, f"{scratch}/new")
+    assert _stats(f"{scratch}/new") == [f"stats_{y}.json" for y in years]
+    assert sorted(os.listdir(f"{scratch}/new")) == sorted(
+        n for n in os.listdir(f"{scratch}/new") if n.startswith(("stats_", ".stats_")))
