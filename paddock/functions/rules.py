@@ -25,6 +25,9 @@ NULL_TOKENS = (
 # cast accepts, and words such as "inf" or "NaN" do not match.
 _DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 _HAS_EXPONENT = r"[eE]"
+# Up to 18 digits with an optional sign: always inside the 64-bit range, so a
+# plain cast reads it exactly (the common case, checked first).
+_SHORT_INTEGER = r"^[+-]?\d{1,18}$"
 # White space trimmed from both ends: space, tab, line feed, vertical tab,
 # form feed and carriage return.
 _EDGE_SPACE = " \t\n\x0b\f\r"
@@ -63,7 +66,8 @@ def integer_rule(c: Column | str) -> Column:
     ).otherwise(sign_digits.try_cast("long"))
     scientific = t.try_cast("decimal(38,18)").try_cast("long")
     return (
-        F.when(~t.rlike(_DECIMAL), F.lit(None).cast("long"))
+        F.when(t.rlike(_SHORT_INTEGER), t.cast("long"))
+        .when(~t.rlike(_DECIMAL), F.lit(None).cast("long"))
         .when(t.rlike(_HAS_EXPONENT), scientific)
         .otherwise(plain)
     )
