@@ -175,3 +175,23 @@ def scan_records(files: DataFrame, dataset: str) -> DataFrame:
         & ~_too_long(header, data)
     )
     return _explode_records(parsed.where(readable), dataset)
+
+
+def read_csv_folder(spark, folder: str, dataset: str, pattern: str = "*.csv") -> DataFrame:
+    """CSV files under ``folder`` as landed-file rows, ready for the checks and scans above.
+
+    Each file becomes one row: ``file_id`` is a 64-bit hash of its path,
+    ``path`` its full path, ``landed_at`` its modification time and ``body``
+    its text decoded as UTF-8.  Files are read in parallel; a single file must
+    fit in one row.  Spark's file sources skip zero-byte files, so an empty
+    file is not listed (it holds no header and no records).
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+             .option("recursiveFileLookup", True).load(folder))
+    return files.select(
+        F.xxhash64("path").alias("file_id"),
+        F.col("path"),
+        F.lit(dataset).alias("dataset"),
+        F.col("modificationTime").alias("landed_at"),
+        F.decode("content", "UTF-8").alias("body"),
+    )

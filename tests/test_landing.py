@@ -133,3 +133,19 @@ def test_csv_to_yearly_json(spark, scratch):
     assert back[0]["race_fastest_lap"] == "01:28:18"
     rejected = spark.read.parquet(f"{scratch}/rejected").select("file_id", "reason")
     assert rejected.where(F.col("file_id") == 11).first()["reason"] == "column_count"
+
+
+def test_csv_folder_reads_like_landed_rows(spark, scratch):
+    folder = f"{scratch}/landing/races"
+    os.makedirs(f"{folder}/2019")
+    bodies = {fid: body for fid, _, dataset, body in FILES if dataset == "races"}
+    for fid, body in bodies.items():
+        with open(f"{folder}/2019/f{fid}.csv", "w", encoding="utf-8", newline="") as fh:
+            fh.write(body)
+    files = landing.read_csv_folder(spark, folder, "races")
+    # The zero-byte file f6.csv is skipped by Spark's file listing.
+    assert files.count() == len(bodies) - 1
+    by_name = {r["path"].rsplit("/", 1)[1]: r for r in landing.check_contract(files, "races").collect()}
+    assert by_name["f1.csv"]["reason"] == "ok" and by_name["f1.csv"]["records"] == 3
+    assert by_name["f8.csv"]["reason"] == "extra_fields"
+    assert landing.scan_records(files, "races").count() == 7
