@@ -357,6 +357,34 @@ SELECT v.raceId, v.name AS race_name, v.round AS race_round, v.date_time AS race
 FROM versions v LEFT JOIN winners w ON v.raceId = w.raceId
 LEFT JOIN laps l ON v.raceId = l.raceId"""
 
+INCREMENTAL_YEARLY_REFRESH_SQL = f"""WITH {_CLEAN_RACES}, {_clean_results(_lap)}, {_TIMED},
+{_PASSING},
+merged AS (
+  SELECT resultId, raceId, driverId, position, fastestLapTime FROM clean_results s
+  WHERE s.resultId NOT IN (SELECT resultId FROM current)
+  UNION ALL
+  SELECT resultId, raceId, driverId, position, fastestLapTime FROM current
+),
+versions AS (SELECT DISTINCT raceId, name, round, date_time FROM timed),
+winners AS (
+  SELECT r.raceId, s.driverId FROM clean_races r JOIN merged s ON r.raceId = s.raceId
+  WHERE s.position = 1
+),
+laps AS (SELECT raceId, min(fastestLapTime) AS lap FROM merged GROUP BY raceId),
+report AS (
+  SELECT v.raceId, v.name AS race_name, v.round AS race_round, v.date_time AS race_date,
+         w.driverId AS race_winning_driverid, l.lap AS race_fastest_lap
+  FROM versions v LEFT JOIN winners w ON v.raceId = w.raceId
+  LEFT JOIN laps l ON v.raceId = l.raceId
+)
+SELECT CAST(year(race_date) AS INT) AS year,
+       row_number() OVER (PARTITION BY year(race_date) ORDER BY raceId NULLS FIRST,
+         race_winning_driverid NULLS FIRST, race_date NULLS FIRST, race_name NULLS FIRST,
+         race_round NULLS FIRST) AS ordinal,
+       race_name, race_round, strftime(race_date, '%Y-%m-%dT%H:%M:%S.%g') AS race_date,
+       race_winning_driverid, race_fastest_lap
+FROM report"""
+
 #: Reference SQL by the name of the operator it states.
 REFERENCE_SQL = {
     "default_integer": DEFAULT_INTEGER_SQL,
@@ -401,4 +429,5 @@ REFERENCE_SQL = {
     "feed_duplicate_deliveries": FEED_DUPLICATE_DELIVERIES_SQL,
     "late_feed_rows": LATE_FEED_ROWS_SQL,
     "feed_report_stream": FEED_REPORT_STREAM_SQL,
+    "incremental_yearly_refresh": INCREMENTAL_YEARLY_REFRESH_SQL,
 }
