@@ -1,11 +1,11 @@
 """Streaming jobs over the live result feed.
 
 Both jobs read deliveries with Structured Streaming and write through
-``foreachBatch``.  Every micro-batch writes into folders named after its batch
-number with overwrite semantics, so when Spark replays a batch after a failure
-(same number, same input, as recorded in the checkpoint) it replaces its own
-earlier attempt: nothing is lost or written twice.  The checkpoint folder
-holds the source offsets and, for the report, the aggregation state.
+``foreachBatch``.  Every micro-batch writes into partitions named after its
+batch number with overwrite semantics, so when Spark replays a batch after a
+failure (same number, same input, as recorded in the checkpoint) it replaces
+its own earlier attempt: nothing is lost or written twice.  The checkpoint
+folder holds the source offsets and, for the report, the aggregation state.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paddock.operators.cleaning import clean_results_columns, result_rejection_reason
 from paddock.operators.feed import FEED_META, RESULT_VALUES
-from paddock.operators.report import race_report
+from paddock.operators.report import compose_timestamp, race_report
 
 BATCH = "micro_batch"
 
@@ -87,42 +87,112 @@ def current_values_stream(deliveries: DataFrame, style: str = "observed") -> Dat
     return passing.groupBy("resultId").agg(latest.alias("v")).select("resultId", "v.*")
 
 
-def _latest(table: DataFrame) -> DataFrame:
-    """Per ``resultId``, its row from the latest micro-batch."""
-    newest = table.groupBy("resultId").agg(F.max(BATCH).alias(BATCH))
-    return table.join(newest, ["resultId", BATCH], "left_semi")
+DEFAULT_BUCKETS = 256
+
+
+def _bucket(col: str, buckets: int):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def _write_parts(df: DataFrame, path: str, *parts: str) -> None:
+    """Replace exactly the partitions ``df`` holds; a replayed micro-batch overwrites itself."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*parts).parquet(path))
+
+
+def _buckets_of(df: DataFrame, col: str) -> list[int]:
+    """The distinct bucket numbers in ``df`` (at most the bucket count, so safe to collect)."""
+    return [r[0] for r in df.select(col).distinct().collect()]
 
 
 def start_report_stream(deliveries: DataFrame, clean_races: DataFrame, state_dir: str,
                         checkpoint: str, available_now: bool = True,
-                        style: str = "observed") -> StreamingQuery:
+                        style: str = "observed", buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
     """Keep every race's winner and fastest lap current as deliveries arrive.
 
-    Each micro-batch receives the result ids whose current value changed.  It
-    appends them to ``changes``, finds the races they belong to now or
-    belonged to before, recomputes the report rows of just those races from
-    their current results, and records the races it touched.  The current
-    report takes, per race, the rows of the latest batch that touched it.
+    A streaming aggregate holds each result id's current value in the
+    checkpoint's state store and hands every micro-batch the ids whose value
+    changed.  The micro-batch then works only on the buckets it touches:
+
+    * ``by_result`` (partitioned by result bucket and micro-batch) finds the
+      race each changed result belonged to before;
+    * ``by_race`` (partitioned by race bucket and micro-batch) gets the new
+      values, plus a tombstone in the old race of a result that moved;
+    * the races whose results changed, before or after, are recomputed from
+      their bucket's current results and the calendar, which was written once,
+      partitioned by race bucket, when the stream started.
+
+    Each write replaces exactly its own (bucket, micro-batch) partitions, so a
+    replayed micro-batch overwrites its earlier attempt.
     """
+    spark = clean_races.sparkSession
+    races_path = f"{state_dir}/races"
+    if not _exists(spark, races_path):
+        (compose_timestamp(clean_races).withColumn("cbucket", _bucket("raceId", buckets))
+         .write.partitionBy("cbucket").parquet(races_path))
+
     def write(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        changed.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{state_dir}/changes/{BATCH}={batch_id}")
-        changes = spark.read.parquet(f"{state_dir}/changes").where(F.col(BATCH) <= batch_id)
-        touched_ids = spark.read.parquet(f"{state_dir}/changes/{BATCH}={batch_id}").select("resultId")
-        touched = (changes.join(touched_ids, "resultId", "left_semi")
-                   .select("raceId").distinct())
-        current = _latest(changes).join(touched, "raceId", "left_semi").select(*RESULT_VALUES)
-        races = (clean_races.join(touched, "raceId", "left_semi")
-                 .join(current.select("raceId").distinct(), "raceId", "left_semi"))
-        (race_report(races, current).write.mode("overwrite")
-         .parquet(f"{state_dir}/report/{BATCH}={batch_id}"))
-        touched.write.mode("overwrite").parquet(f"{state_dir}/touched/{BATCH}={batch_id}")
-
-    writer = current_values_stream(deliveries, style).writeStream.outputMode("update").foreachBatch(write)
+        batch = F.lit(batch_id)
+        changed = (changed.select(*RESULT_VALUES, "delivery_id")
+                   .persist(StorageLevel.MEMORY_AND_DISK))
+        try:
+            by_result = f"{state_dir}/by_result"
+            before = spark.createDataFrame([], "resultId BIGINT, old_raceId BIGINT")
+            if _exists(spark, by_result):
+                rbuckets = _buckets_of(changed.select(_bucket("resultId", buckets).alias("b")), "b")
+                earlier = (spark.read.parquet(by_result)
+                           .where(F.col("rbucket").isin(rbuckets) & (F.col(BATCH) < batch_id))
+                           .join(changed.select("resultId"), "resultId", "left_semi"))
+                before = _latest_rows(earlier, ["resultId"]).select(
+                    "resultId", F.col("raceId").alias("old_raceId"))
+            _write_parts(changed.withColumns({"rbucket": _bucket("resultId", buckets),
+                                              BATCH: batch}),
+                         by_result, "rbucket", BATCH)
+            moved = (changed.join(before, "resultId", "inner")
+                     .where(F.col("old_raceId") != F.col("raceId"))
+                     .select("resultId", F.col("old_raceId").alias("raceId")))
+            log = (changed.select(*RESULT_VALUES, F.lit(True).alias("live"))
+                   .unionByName(moved.select("resultId", "raceId", F.lit(False).alias("live")),
+                                allowMissingColumns=True))
+            by_race = f"{state_dir}/by_race"
+            _write_parts(log.withColumns({"cbucket": _bucket("raceId", buckets), BATCH: batch}),
+                         by_race, "cbucket", BATCH)
+            touched = (spark.read.parquet(by_race).where(F.col(BATCH) == batch_id)
+                       .select("raceId", "cbucket").distinct())
+            cbuckets = _buckets_of(touched, "cbucket")
+            rows = (spark.read.parquet(by_race)
+                    .where(F.col("cbucket").isin(cbuckets) & (F.col(BATCH) <= batch_id))
+                    .join(touched.select("raceId"), "raceId", "left_semi"))
+            current = (_latest_rows(rows, ["resultId", "raceId"]).where("live")
+                       .select(*RESULT_VALUES))
+            races = (spark.read.parquet(races_path).where(F.col("cbucket").isin(cbuckets))
+                     .join(touched.select("raceId"), "raceId", "left_semi")
+                     .join(current.select("raceId").distinct(), "raceId", "left_semi")
+                     .drop("cbucket"))
+            _write_parts(race_report(races, current, style)
+                         .withColumns({"cbucket": _bucket("raceId", buckets), BATCH: batch}),
+                         f"{state_dir}/report", "cbucket", BATCH)
+            _write_parts(touched.withColumn(BATCH, batch), f"{state_dir}/touched", "cbucket", BATCH)
+        finally:
+            changed.unpersist()
+
+    writer = (current_values_stream(deliveries, style).writeStream
+              .outputMode("update").foreachBatch(write))
     return _start(writer, checkpoint, available_now)
 
 
+def _latest_rows(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Per ``keys``, the rows of the latest micro-batch that wrote them."""
+    newest = df.groupBy(*keys).agg(F.max(BATCH).alias(BATCH))
+    return df.join(newest, [*keys, BATCH], "left_semi")
+
+
 def read_live_report(spark: SparkSession, state_dir: str) -> DataFrame:
     """The current live report: per race, the rows of the latest batch that touched it."""
     touched = spark.read.parquet(f"{state_dir}/touched")

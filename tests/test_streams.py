@@ -83,3 +83,41 @@ def test_landing_stream_resumes_and_matches_batch(spark, scratch):
         assert_same_rows(
             spark_rows(pipeline.committed(spark, target, table).drop("run_id")),
             spark_rows(pipeline.committed(spark, batch_target, table).drop("run_id")))
+
+
+def test_live_report_follows_results_that_move_between_races(spark, scratch):
+    import datetime as dt
+    from paddock.sources.tables import RACES_COLUMNS
+    # Made-up calendar and deliveries: result 900 moves from race 1 to race 2 and back.
+    races = clean_races(spark.createDataFrame(
+        [("1", "2024", "1", "A", "2024-03-01", "12:00:00"),
+         ("2", "2024", "2", "B", "2024-03-08", "12:00:00")], ", ".join(
+            f"{c} STRING" for c in RACES_COLUMNS)))
+    t0 = dt.datetime(2024, 3, 9)
+    steps = [
+        [(1, 1, "timing", "900", "1", "7", "1", "1:30.000"),
+         (2, 1, "timing", "901", "1", "8", "2", "1:31.000"),
+         (3, 1, "timing", "902", "2", "9", "1", "1:29.000")],
+        [(4, 2, "stewards", "900", "2", "7", "1", "1:28.000")],
+        [(5, 3, "replay", "900", "1", "7", "1", "1:30.000"),
+         (6, 4, "stewards", "900", "1", "7", "1", "1:27.500")],
+    ]
+    schema = ("delivery_id BIGINT, batch_id BIGINT, arrived_at TIMESTAMP, source STRING, "
+              "resultId STRING, raceId STRING, driverId STRING, position STRING, "
+              "fastestLapTime STRING")
+    inbox, state, seen = f"{scratch}/inbox", f"{scratch}/state", []
+    for i, step in enumerate(steps):
+        rows = [(d, b, t0 + dt.timedelta(minutes=d), *rest) for d, b, *rest in step]
+        seen += rows
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{inbox}/p{i}")
+        stream = feed_stream.read_feed_stream(spark, f"{inbox}/*", files_per_trigger=1)
+        feed_stream.start_report_stream(stream, races, state, f"{scratch}/ck",
+                                        buckets=4).awaitTermination()
+        current = feed.current_values(
+            feed.passing_deliveries(spark.createDataFrame(seen, schema))).select(*feed.RESULT_VALUES)
+        known = races.join(current.select("raceId").distinct(), "raceId", "left_semi")
+        assert_same_rows(spark_rows(feed_stream.read_live_report(spark, state)),
+                         spark_rows(race_report(known, current)))
+    final = {r["raceId"]: r for r in feed_stream.read_live_report(spark, state).collect()}
+    assert final[1]["race_winning_driverid"] == 7 and final[1]["race_fastest_lap"] == "01:27:30"
+    assert final[2]["race_winning_driverid"] == 9 and final[2]["race_fastest_lap"] == "01:29:00"
