@@ -87,7 +87,7 @@ def current_values_stream(deliveries: DataFrame, style: str = "observed") -> Dat
     return passing.groupBy("resultId").agg(latest.alias("v")).select("resultId", "v.*")
 
 
-DEFAULT_BUCKETS = 256
+DEFAULT_BUCKETS = 64
 
 
 def _bucket(col: str, buckets: int):
@@ -101,9 +101,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _write_parts(df: DataFrame, path: str, *parts: str) -> None:
-    """Replace exactly the partitions ``df`` holds; a replayed micro-batch overwrites itself."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*parts).parquet(path))
+    """Replace exactly the partitions ``df`` holds; a replayed micro-batch overwrites itself.
+
+    Rows are first gathered by bucket, so each bucket is written as one file
+    instead of one file per task and bucket.
+    """
+    (df.repartition(F.col(parts[0])).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
 
 
 def _buckets_of(df: DataFrame, col: str) -> list[int]:
@@ -135,7 +139,7 @@ def start_report_stream(deliveries: DataFrame, clean_races: DataFrame, state_dir
     races_path = f"{state_dir}/races"
     if not _exists(spark, races_path):
         (compose_timestamp(clean_races).withColumn("cbucket", _bucket("raceId", buckets))
-         .write.partitionBy("cbucket").parquet(races_path))
+         .repartition("cbucket").write.partitionBy("cbucket").parquet(races_path))
 
     def write(changed: DataFrame, batch_id: int) -> None:
         batch = F.lit(batch_id)
