@@ -177,15 +177,24 @@ def scan_records(files: DataFrame, dataset: str) -> DataFrame:
     return _explode_records(parsed.where(readable), dataset)
 
 
-def read_csv_folder(spark, folder: str, dataset: str, pattern: str = "*.csv") -> DataFrame:
+LANDED_SCHEMA = "file_id BIGINT, path STRING, dataset STRING, landed_at TIMESTAMP, body STRING"
+
+
+def read_csv_folder(spark, folder: str, dataset: str, pattern: str = "*.csv",
+                    missing_ok: bool = False) -> DataFrame:
     """CSV files under ``folder`` as landed-file rows, ready for the checks and scans above.
 
     Each file becomes one row: ``file_id`` is a 64-bit hash of its path,
     ``path`` its full path, ``landed_at`` its modification time and ``body``
     its text decoded as UTF-8.  Files are read in parallel; a single file must
     fit in one row.  Spark's file sources skip zero-byte files, so an empty
-    file is not listed (it holds no header and no records).
+    file is not listed (it holds no header and no records).  A missing
+    ``folder`` raises, unless ``missing_ok`` asks for an empty table instead.
     """
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if missing_ok and not fs.exists(root):
+        return spark.createDataFrame([], LANDED_SCHEMA)
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
              .option("recursiveFileLookup", True).load(folder))
     return files.select(

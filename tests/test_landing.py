@@ -149,3 +149,11 @@ def test_csv_folder_reads_like_landed_rows(spark, scratch):
     assert by_name["f1.csv"]["reason"] == "ok" and by_name["f1.csv"]["records"] == 3
     assert by_name["f8.csv"]["reason"] == "extra_fields"
     assert landing.scan_records(files, "races").count() == 7
+
+
+def test_missing_csv_folder(spark, scratch):
+    import pytest
+    empty = landing.read_csv_folder(spark, f"{scratch}/absent", "races", missing_ok=True)
+    assert empty.count() == 0 and empty.columns == ["file_id", "path", "dataset", "landed_at", "body"]
+    with pytest.raises(Exception):
+        landing.read_csv_folder(spark, f"{scratch}/absent", "races").count()
