@@ -357,6 +357,32 @@ SELECT v.raceId, v.name AS race_name, v.round AS race_round, v.date_time AS race
 FROM versions v LEFT JOIN winners w ON v.raceId = w.raceId
 LEFT JOIN laps l ON v.raceId = l.raceId"""
 
+FEED_WINNER_CHANGES_SQL = f"""WITH {_PASSING},
+first_batch AS (SELECT raceId, min(batch_id) AS first_batch FROM passing GROUP BY raceId),
+first_current AS (
+  SELECT p.* FROM passing p JOIN first_batch f
+    ON p.raceId = f.raceId AND p.batch_id = f.first_batch
+  WHERE p.source <> 'replay'
+  QUALIFY row_number() OVER (PARTITION BY p.resultId ORDER BY p.delivery_id DESC) = 1
+),
+initial AS (
+  SELECT raceId, list_sort(list(driverId)) AS w FROM first_current WHERE position = 1
+  GROUP BY raceId
+),
+final AS (
+  SELECT raceId, list_sort(list(driverId)) AS w FROM current WHERE position = 1 GROUP BY raceId
+),
+updated AS (
+  SELECT raceId, max(arrived_at) AS last_update_at FROM passing WHERE source <> 'replay'
+  GROUP BY raceId
+)
+SELECT COALESCE(i.raceId, f.raceId) AS raceId,
+       COALESCE(i.w, CAST([] AS BIGINT[])) AS initial_winners,
+       COALESCE(f.w, CAST([] AS BIGINT[])) AS final_winners, u.last_update_at
+FROM initial i FULL JOIN final f ON i.raceId = f.raceId
+LEFT JOIN updated u ON u.raceId = COALESCE(i.raceId, f.raceId)
+WHERE COALESCE(i.w, CAST([] AS BIGINT[])) <> COALESCE(f.w, CAST([] AS BIGINT[]))"""
+
 INCREMENTAL_YEARLY_REFRESH_SQL = f"""WITH {_CLEAN_RACES}, {_clean_results(_lap)}, {_TIMED},
 {_PASSING},
 merged AS (
@@ -430,4 +456,5 @@ REFERENCE_SQL = {
     "late_feed_rows": LATE_FEED_ROWS_SQL,
     "feed_report_stream": FEED_REPORT_STREAM_SQL,
     "incremental_yearly_refresh": INCREMENTAL_YEARLY_REFRESH_SQL,
+    "feed_winner_changes": FEED_WINNER_CHANGES_SQL,
 }
