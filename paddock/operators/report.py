@@ -162,11 +162,31 @@ def _race_versions(races: DataFrame) -> DataFrame:
     return versions.withColumn("_k", F.sum("_n").over(Window.partitionBy("raceId"))).drop("_n")
 
 
+#: Largest array one row expands into while restoring the report's multiplicity.
+COPY_CHUNK = 4096
+
+
+def _repeat_rows(rows: DataFrame, copies: Column) -> DataFrame:
+    """Each row ``copies`` times, in chunks of at most :data:`COPY_CHUNK` copies.
+
+    Two explodes keep every generated array bounded, however many copies a row
+    needs, and the count stays a BIGINT until it is split.
+    """
+    n = copies.cast("long")
+    chunks = F.when(n > 0, F.sequence(F.lit(0).cast("long"),
+                                      F.floor((n - 1) / COPY_CHUNK).cast("long")))
+    rows = rows.withColumn("_n", n).withColumn("_chunk", F.explode(chunks))
+    size = F.least(F.lit(COPY_CHUNK).cast("long"), F.col("_n") - F.col("_chunk") * COPY_CHUNK)
+    return (rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), size.cast("int"))))
+            .drop("_n", "_chunk", "_copy"))
+
+
 def _attach(races: DataFrame, results: DataFrame, with_lap: bool,
             style: str = "observed") -> DataFrame:
     rows = _race_versions(races).join(_winners_and_lap(results, style), "raceId", "left")
-    copies = F.when(F.col("driverId").isNull(), F.lit(1)).otherwise(F.col("_w") * F.col("_k"))
-    rows = rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies.cast("int"))))
+    copies = F.when(F.col("driverId").isNull(), F.lit(1)).otherwise(
+        F.col("_w").cast("long") * F.col("_k").cast("long"))
+    rows = _repeat_rows(rows, copies)
     cols = ["raceId", "name", "round", "date_time", "driverId"]
     return rows.select(*cols, *(["fastestLapTime"] if with_lap else []))
 
