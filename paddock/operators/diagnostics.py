@@ -48,6 +48,31 @@ def per_race_results(clean_results: DataFrame) -> DataFrame:
     )
 
 
+def race_field_summary(clean_races: DataFrame, clean_results: DataFrame) -> DataFrame:
+    """Per known race id: its result rows, classified and unclassified rows, drivers and laps.
+
+    A classified row has a position; an unclassified one has none.  Races
+    without any clean result keep a row of zeros, so an export that lost a
+    race's results shows up as a zero field next to its neighbours.
+    """
+    stats = clean_results.groupBy("raceId").agg(
+        F.count(F.lit(1)).alias("result_rows"),
+        F.count("position").alias("classified_rows"),
+        F.count_distinct("driverId").alias("drivers"),
+        F.count("fastestLapTime").alias("laps_recorded"),
+    )
+    zero = F.lit(0).cast("long")
+    return _race_ids(clean_races).join(stats, "raceId", "left").select(
+        "raceId",
+        F.coalesce("result_rows", zero).alias("result_rows"),
+        F.coalesce("classified_rows", zero).alias("classified_rows"),
+        (F.coalesce("result_rows", zero) - F.coalesce("classified_rows", zero))
+        .alias("unclassified_rows"),
+        F.coalesce("drivers", zero).alias("drivers"),
+        F.coalesce("laps_recorded", zero).alias("laps_recorded"),
+    )
+
+
 def races_without_winner(clean_races: DataFrame, clean_results: DataFrame) -> DataFrame:
     """Known races with results but no position-1 row, with their best recorded position."""
     stats = per_race_results(clean_results).where(F.col("winning_rows") == 0)

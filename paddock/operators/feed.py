@@ -9,7 +9,7 @@ delivery.  A result id's *current* value is its delivery with the largest
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.operators.cleaning import clean_results_columns, result_rejection_reason
@@ -71,21 +71,54 @@ def upsert_results(clean_results: DataFrame, current: DataFrame) -> DataFrame:
     return kept.unionByName(fresh)
 
 
-def late_first_deliveries(clean_races: DataFrame, passing: DataFrame,
-                          lateness_seconds: int = DEFAULT_LATENESS_SECONDS) -> DataFrame:
-    """First (``timing``) deliveries that arrived more than ``lateness_seconds`` after their race.
+def race_starts(clean_races: DataFrame) -> DataFrame:
+    """Per race id: ``race_start``, its earliest calendar date-time, and ``_start_us``.
 
-    A race starts at the earliest date-time of its clean calendar rows, read as
-    UTC.  The calendar is reduced to one row per race before it meets the
-    deliveries.
+    ``_start_us`` is that start in microseconds since the epoch, reading the
+    date-time as UTC, to compare with delivery arrival times.
     """
     races = compose_timestamp(clean_races)
     start_micros = (F.unix_date("date").cast("long") * 86_400
                     + F.substring("time", 1, 2).cast("long") * 3600
                     + F.substring("time", 4, 2).cast("long") * 60
                     + F.substring("time", 7, 2).cast("long")) * 1_000_000
-    starts = races.groupBy("raceId").agg(
+    return races.groupBy("raceId").agg(
         F.min("date_time").alias("race_start"), F.min(start_micros).alias("_start_us"))
+
+
+def delivery_latency(clean_races: DataFrame, passing: DataFrame) -> DataFrame:
+    """Per known race: deliveries received and the delay from race start to the first and last.
+
+    Every passing delivery counts, replays included, since this measures the
+    feed rather than the values.  Delays are whole seconds (floored) and are
+    negative for deliveries that arrived before the race's start.  Deliveries
+    are reduced to one row per race before they meet the calendar.
+    """
+    per = passing.groupBy("raceId").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.min("arrived_at").alias("first_arrival"),
+        F.max("arrived_at").alias("last_arrival"),
+    )
+
+    def delay(c: str) -> Column:
+        us = F.unix_micros(c) - F.col("_start_us")
+        return F.floor(us.cast("decimal(38,0)") / 1_000_000).cast("long")
+
+    return (per.join(race_starts(clean_races), "raceId", "inner")
+            .select("raceId", "race_start", "deliveries", "first_arrival", "last_arrival",
+                    delay("first_arrival").alias("first_delay_seconds"),
+                    delay("last_arrival").alias("last_delay_seconds")))
+
+
+def late_first_deliveries(clean_races: DataFrame, passing: DataFrame,
+                          lateness_seconds: int = DEFAULT_LATENESS_SECONDS) -> DataFrame:
+    """First (``timing``) deliveries that arrived more than ``lateness_seconds`` after their race.
+
+    A race starts at the earliest date-time of its clean calendar rows, read as
+    UTC.  The calendar is reduced to one row per race before it meets the
+    deliveries.
+    """
+    starts = race_starts(clean_races)
     late_us = F.unix_micros("arrived_at") - F.col("_start_us")
     return (passing.where(F.col("source") == "timing")
             .join(starts, "raceId", "inner")

@@ -383,6 +383,46 @@ FROM initial i FULL JOIN final f ON i.raceId = f.raceId
 LEFT JOIN updated u ON u.raceId = COALESCE(i.raceId, f.raceId)
 WHERE COALESCE(i.w, CAST([] AS BIGINT[])) <> COALESCE(f.w, CAST([] AS BIGINT[]))"""
 
+RACE_FIELD_SUMMARY_SQL = f"""WITH {_CLEAN_RACES}, {_clean_results(_lap)},
+stats AS (
+  SELECT raceId, count(*) AS result_rows, count(position) AS classified_rows,
+         count(DISTINCT driverId) AS drivers, count(fastestLapTime) AS laps_recorded
+  FROM clean_results GROUP BY raceId
+)
+SELECT r.raceId, COALESCE(s.result_rows, 0) AS result_rows,
+       COALESCE(s.classified_rows, 0) AS classified_rows,
+       COALESCE(s.result_rows, 0) - COALESCE(s.classified_rows, 0) AS unclassified_rows,
+       COALESCE(s.drivers, 0) AS drivers, COALESCE(s.laps_recorded, 0) AS laps_recorded
+FROM (SELECT DISTINCT raceId FROM clean_races) r LEFT JOIN stats s ON r.raceId = s.raceId"""
+
+DRIVER_SEASON_WINS_SQL = f"""WITH {_CLEAN_RACES}, {_clean_results(_lap)},
+years AS (SELECT DISTINCT raceId, year(date) AS year FROM clean_races),
+per AS (
+  SELECT raceId, driverId, bool_or(position = 1) AS won, min(fastestLapTime) AS lap
+  FROM clean_results GROUP BY raceId, driverId
+),
+best AS (SELECT raceId, min(lap) AS best FROM per GROUP BY raceId)
+SELECT y.year, p.driverId,
+       count(*) FILTER (WHERE p.won) AS wins,
+       count(*) FILTER (WHERE p.lap = b.best) AS fastest_laps
+FROM per p JOIN best b ON p.raceId = b.raceId JOIN years y ON p.raceId = y.raceId
+WHERE p.won OR p.lap = b.best
+GROUP BY y.year, p.driverId"""
+
+FEED_DELIVERY_LATENCY_SQL = f"""WITH {_CLEAN_RACES}, {_TIMED}, {_PASSING},
+starts AS (SELECT raceId, min(date_time) AS race_start FROM timed GROUP BY raceId),
+per AS (
+  SELECT raceId, count(*) AS deliveries, min(arrived_at) AS first_arrival,
+         max(arrived_at) AS last_arrival
+  FROM passing GROUP BY raceId
+)
+SELECT p.raceId, s.race_start, p.deliveries, p.first_arrival, p.last_arrival,
+       CAST(floor((epoch_us(p.first_arrival) - epoch_us(s.race_start)) / 1000000) AS BIGINT)
+         AS first_delay_seconds,
+       CAST(floor((epoch_us(p.last_arrival) - epoch_us(s.race_start)) / 1000000) AS BIGINT)
+         AS last_delay_seconds
+FROM per p JOIN starts s ON p.raceId = s.raceId"""
+
 INCREMENTAL_YEARLY_REFRESH_SQL = f"""WITH {_CLEAN_RACES}, {_clean_results(_lap)}, {_TIMED},
 {_PASSING},
 merged AS (
@@ -457,4 +497,7 @@ REFERENCE_SQL = {
     "feed_report_stream": FEED_REPORT_STREAM_SQL,
     "incremental_yearly_refresh": INCREMENTAL_YEARLY_REFRESH_SQL,
     "feed_winner_changes": FEED_WINNER_CHANGES_SQL,
+    "race_field_summary": RACE_FIELD_SUMMARY_SQL,
+    "driver_season_wins": DRIVER_SEASON_WINS_SQL,
+    "feed_delivery_latency": FEED_DELIVERY_LATENCY_SQL,
 }

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.operators import cleaning, diagnostics, feed, report
+from paddock.operators import cleaning, diagnostics, feed, report, standings
 from paddock.plans import pipeline
 from paddock.session import work_folder
 from paddock.sinks import yearly_json
@@ -189,6 +189,16 @@ def races_without_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.races_without_results(*_clean(spark, data_dir))
 
 
+def race_field_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per known race: result rows, classified and unclassified rows, drivers, laps."""
+    return diagnostics.race_field_summary(*_clean(spark, data_dir))
+
+
+def driver_season_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season year and driver: races won and fastest laps set."""
+    return standings.driver_season_wins(*_clean(spark, data_dir))
+
+
 def races_without_winner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Races with results but no position-1 row."""
     return diagnostics.races_without_winner(*_clean(spark, data_dir))
@@ -251,6 +261,11 @@ def feed_duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.duplicate_deliveries(raw_feed(spark, data_dir))
 
 
+def feed_delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per known race: deliveries and the delay from race start to the first and last."""
+    return feed.delivery_latency(clean_races(spark, data_dir), _passing(spark, data_dir))
+
+
 def feed_winner_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Races whose winners changed after their first delivered batch."""
     return feed.winner_changes(_passing(spark, data_dir))
