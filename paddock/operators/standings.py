@@ -1,14 +1,14 @@
 """Season standings drawn from the clean tables: who won and who set the fastest lap.
 
-Results are first reduced to one row per (race, driver) with a
+Results are read once and first reduced to one row per (race, driver) with a
 map-side-combined aggregate, so a race with a huge field shuffles one row per
-driver and task.  The race's best lap is a second aggregate over that reduced
-table, and only per-race tables meet in joins.
+driver and task.  The race's best lap is a window over that reduced table, and
+its partitioning by race id also serves the join with the calendar.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.rules import lap_key
@@ -28,11 +28,11 @@ def driver_season_wins(clean_races: DataFrame, clean_results: DataFrame) -> Data
         F.max(F.col("position") == F.lit(1.0)).alias("_won"),
         F.min(lap_key("fastestLapTime")).alias("_lap"),
     )
-    best = per.groupBy("raceId").agg(F.min("_lap").alias("_best"))
+    best = F.min("_lap").over(Window.partitionBy("raceId"))
     years = clean_races.select("raceId", F.year("date").alias("year")).distinct()
-    credited = (per.join(best, "raceId", "inner")
-                .select("raceId", "driverId", F.coalesce("_won", F.lit(False)).alias("_won"),
-                        F.coalesce(F.col("_lap") == F.col("_best"), F.lit(False)).alias("_fast"))
+    credited = (per.select("raceId", "driverId",
+                           F.coalesce("_won", F.lit(False)).alias("_won"),
+                           F.coalesce(F.col("_lap") == best, F.lit(False)).alias("_fast"))
                 .where(F.col("_won") | F.col("_fast")))
     return (credited.join(years, "raceId", "inner")
             .groupBy("year", "driverId")
