@@ -88,6 +88,11 @@ def _publish_staged(spark: SparkSession, staging: str, out_dir: str) -> list[int
     fs, _, jvm = _hadoop_fs(spark, out_dir)
     Path = jvm.org.apache.hadoop.fs.Path
     fs.mkdirs(Path(out_dir))
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    rename_options = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    overwrite = spark.sparkContext._gateway.new_array(rename_options, 1)
+    overwrite[0] = rename_options.OVERWRITE
     years = []
     for status in fs.listStatus(Path(staging)):
         name = status.getPath().getName()
@@ -98,11 +103,9 @@ def _publish_staged(spark: SparkSession, staging: str, out_dir: str) -> list[int
                  if s.getPath().getName().startswith("part-")]
         if len(parts) != 1:
             raise RuntimeError(f"expected one staged file for year {year}, found {len(parts)}")
-        target = Path(f"{out_dir}/stats_{year}.json")
-        if fs.exists(target) and not fs.delete(target, False):
-            raise OSError(f"cannot replace {target}")
-        if not fs.rename(parts[0], target):
-            raise OSError(f"cannot publish {target}")
+        # One rename that replaces an earlier file of the year, so readers
+        # see either the old file or the new one, never none.
+        files.rename(parts[0], Path(f"{out_dir}/stats_{year}.json"), overwrite)
         years.append(year)
     fs.delete(Path(staging), True)
     return sorted(years)
