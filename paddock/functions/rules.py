@@ -167,3 +167,15 @@ def lap_from_key(key: Column | str, style: str = "observed") -> Column:
     """Turn a :func:`lap_key` back into the lap text of ``style``."""
     width, pattern, layout = _LAP_LAYOUTS[style]
     return F.regexp_replace(F.lpad(_col(key).cast("string"), width, "0"), pattern, layout)
+
+
+def lap_sixtieths(c: Column | str) -> Column:
+    """A published lap ``HH:MM:SS`` as a whole number of sixtieths of a second.
+
+    The published form holds a lap's minutes, seconds and sixtieths of a
+    second in its three fields, so its clock value in seconds counts the lap
+    in sixtieths.  These numbers order laps as their texts do.
+    """
+    c = _col(c)
+    return (F.substring(c, 1, 2).cast("int") * 3600 + F.substring(c, 4, 2).cast("int") * 60
+            + F.substring(c, 7, 2).cast("int"))

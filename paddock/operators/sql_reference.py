@@ -409,6 +409,26 @@ FROM per p JOIN best b ON p.raceId = b.raceId JOIN years y ON p.raceId = y.raceI
 WHERE p.won OR p.lap = b.best
 GROUP BY y.year, p.driverId"""
 
+DRIVER_LAP_CONSISTENCY_SQL = f"""WITH {_CLEAN_RACES}, {_clean_results(_lap)},
+years AS (SELECT DISTINCT raceId, year(date) AS year FROM clean_races),
+per AS (
+  SELECT raceId, driverId,
+         min(CAST(substr(fastestLapTime, 1, 2) AS INT) * 3600
+             + CAST(substr(fastestLapTime, 4, 2) AS INT) * 60
+             + CAST(substr(fastestLapTime, 7, 2) AS INT)) AS lap
+  FROM clean_results WHERE fastestLapTime IS NOT NULL GROUP BY raceId, driverId
+),
+best AS (SELECT raceId, min(lap) AS best FROM per GROUP BY raceId),
+gaps AS (
+  SELECT y.year, p.driverId, p.lap - b.best AS gap
+  FROM per p JOIN best b ON p.raceId = b.raceId JOIN years y ON p.raceId = y.raceId
+)
+SELECT year, driverId, count(*) AS races_with_lap,
+       count(*) FILTER (WHERE gap <= 60) AS races_within_margin,
+       (count(*) FILTER (WHERE gap <= 60)) / count(*) AS share_within_margin,
+       sum(gap) / 60.0 / count(*) AS mean_gap_seconds
+FROM gaps GROUP BY year, driverId"""
+
 FEED_DELIVERY_LATENCY_SQL = f"""WITH {_CLEAN_RACES}, {_TIMED}, {_PASSING},
 starts AS (SELECT raceId, min(date_time) AS race_start FROM timed GROUP BY raceId),
 per AS (
@@ -500,4 +520,5 @@ REFERENCE_SQL = {
     "race_field_summary": RACE_FIELD_SUMMARY_SQL,
     "driver_season_wins": DRIVER_SEASON_WINS_SQL,
     "feed_delivery_latency": FEED_DELIVERY_LATENCY_SQL,
+    "driver_lap_consistency": DRIVER_LAP_CONSISTENCY_SQL,
 }

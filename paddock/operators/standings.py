@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.functions.rules import lap_key
+from paddock.functions.rules import lap_key, lap_sixtieths
 
 
 def driver_season_wins(clean_races: DataFrame, clean_results: DataFrame) -> DataFrame:
@@ -37,3 +37,40 @@ def driver_season_wins(clean_races: DataFrame, clean_results: DataFrame) -> Data
     return (credited.join(years, "raceId", "inner")
             .groupBy("year", "driverId")
             .agg(F.count_if("_won").alias("wins"), F.count_if("_fast").alias("fastest_laps")))
+
+
+#: Default margin, in seconds, within which a driver's best lap counts as on the race's pace.
+LAP_MARGIN_SECONDS = 1.0
+
+
+def driver_lap_consistency(clean_races: DataFrame, clean_results: DataFrame,
+                           margin_seconds: float = LAP_MARGIN_SECONDS) -> DataFrame:
+    """Per season year and driver: how often their best lap is near the race's best.
+
+    For each race and driver the driver's best lap is compared with the best
+    lap of the whole race.  Returns the races where the driver has a lap, the
+    races where the gap is at most ``margin_seconds``, their share, and the
+    mean gap in seconds.  Seasons, unknown races and repeated rows are treated
+    as in :func:`driver_season_wins`; results without a readable lap count
+    nowhere.
+
+    The race's best lap is a grouped minimum, which combines map-side, and is
+    joined back on the race id; adaptive execution splits the partitions of a
+    race with a very large field on the per-driver side.
+    """
+    per = (clean_results.where(F.col("fastestLapTime").isNotNull())
+           .groupBy("raceId", "driverId")
+           .agg(F.min(lap_sixtieths("fastestLapTime")).alias("_lap")))
+    best = per.groupBy("raceId").agg(F.min("_lap").alias("_best"))
+    years = clean_races.select("raceId", F.year("date").alias("year")).distinct()
+    gaps = (per.join(best, "raceId").join(years, "raceId")
+            .select("year", "driverId", (F.col("_lap") - F.col("_best")).alias("_gap")))
+    within = F.col("_gap") <= F.lit(margin_seconds * 60.0)
+    return (gaps.groupBy("year", "driverId")
+            .agg(F.count(F.lit(1)).alias("races_with_lap"),
+                 F.count_if(within).alias("races_within_margin"),
+                 (F.sum("_gap") / F.lit(60.0) / F.count(F.lit(1))).alias("mean_gap_seconds"))
+            .select("year", "driverId", "races_with_lap", "races_within_margin",
+                    (F.col("races_within_margin") / F.col("races_with_lap"))
+                    .alias("share_within_margin"),
+                    "mean_gap_seconds"))

@@ -199,6 +199,11 @@ def driver_season_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     return standings.driver_season_wins(*_clean(spark, data_dir))
 
 
+def driver_lap_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season year and driver: races where their best lap is within a second of the race's."""
+    return standings.driver_lap_consistency(*_clean(spark, data_dir))
+
+
 def races_without_winner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Races with results but no position-1 row."""
     return diagnostics.races_without_winner(*_clean(spark, data_dir))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
+from paddock.functions.rules import lap_sixtieths
 from paddock.operators import diagnostics, standings
 
 RACES = "raceId LONG, year LONG, round LONG, name STRING, date DATE, time STRING"
@@ -46,3 +47,26 @@ def test_race_field_summary(spark):
            for r in diagnostics.race_field_summary(races, results).collect()}
     # result rows, classified, unclassified, distinct drivers, laps recorded
     assert got == {1: (4, 3, 1, 3, 3), 2: (3, 2, 1, 3, 2), 3: (0, 0, 0, 0, 0)}
+
+
+def test_driver_lap_consistency(spark):
+    races, results = _tables(spark)
+    # Published laps count sixtieths in their last field: 00:01:30 is 90, 00:01:50 is 110.
+    got = {(r["year"], r["driverId"]): (r["races_with_lap"], r["races_within_margin"],
+                                        r["share_within_margin"], round(r["mean_gap_seconds"], 6))
+           for r in standings.driver_lap_consistency(races, results).collect()}
+    assert got == {
+        (2020, 100): (2, 2, 1.0, round(10 / 60 / 2, 6)), (2020, 200): (2, 2, 1.0, 0.0),
+        (2021, 100): (1, 1, 1.0, round(10 / 60, 6)), (2021, 200): (1, 1, 1.0, 0.0),
+    }
+    tight = {(r["year"], r["driverId"]): (r["races_within_margin"], r["share_within_margin"])
+             for r in standings.driver_lap_consistency(races, results, 0.1).collect()}
+    assert tight == {(2020, 100): (1, 0.5), (2020, 200): (2, 1.0),
+                     (2021, 100): (0, 0.0), (2021, 200): (1, 1.0)}
+
+
+def test_lap_sixtieths_orders_like_lap_text(spark):
+    laps = ["00:59:59", "01:00:00", "01:28:18", "23:59:59", None]
+    df = spark.createDataFrame([(x,) for x in laps], "lap STRING")
+    got = [r[0] for r in df.select(lap_sixtieths("lap")).collect()]
+    assert got == [59 * 60 + 59, 3600, 3600 + 28 * 60 + 18, 23 * 3600 + 59 * 60 + 59, None]
