@@ -1,9 +1,19 @@
-"""Season standings drawn from the clean tables: who won and who set the fastest lap.
+"""Season standings drawn from the clean tables: who won, who set the fastest lap, who kept pace.
 
 Results are read once and first reduced to one row per (race, driver) with a
-map-side-combined aggregate, so a race with a huge field shuffles one row per
-driver and task.  The race's best lap is a window over that reduced table, and
-its partitioning by race id also serves the join with the calendar.
+map-side-combined aggregate, so a driver's repeated rows are combined before
+the shuffle.
+
+Season wins take each race's best lap with a window over that reduced table;
+its partitioning by race id also serves the join with the calendar.  (Its
+reduced table carries two aggregates, so a separate grouped minimum would not
+share its shuffle and results would be read twice.)
+
+Lap consistency takes each race's best lap as a grouped minimum joined back on
+the race id.  The reduced table has one aggregate there, so both sides share
+its shuffle, and a race with a very large field is never gathered into one
+task: the small per-race side is broadcast when adaptive execution measures it
+small, and otherwise the skew-join split divides the large race.
 """
 
 from __future__ import annotations
