@@ -4,21 +4,18 @@ Results are read once and first reduced to one row per (race, driver) with a
 map-side-combined aggregate, so a driver's repeated rows are combined before
 the shuffle.
 
-Season wins take each race's best lap with a window over that reduced table;
-its partitioning by race id also serves the join with the calendar.  (Its
-reduced table carries two aggregates, so a separate grouped minimum would not
-share its shuffle and results would be read twice.)
-
-Lap consistency takes each race's best lap as a grouped minimum joined back on
-the race id.  The reduced table has one aggregate there, so both sides share
-its shuffle, and a race with a very large field is never gathered into one
-task: the small per-race side is broadcast when adaptive execution measures it
-small, and otherwise the skew-join split divides the large race.
+Both standings take each race's best lap as a grouped minimum over that
+reduced table, joined back on the race id.  Both sides of the join come from
+the same per-driver aggregate, so they share its shuffle and results are read
+once, and a race with a very large field is never gathered into one task: the
+grouped minimum combines map-side, the small per-race side is broadcast when
+adaptive execution measures it small, and otherwise the skew-join split
+divides the large race.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.functions.rules import lap_key, lap_sixtieths
@@ -38,11 +35,15 @@ def driver_season_wins(clean_races: DataFrame, clean_results: DataFrame) -> Data
         F.max(F.col("position") == F.lit(1.0)).alias("_won"),
         F.min(lap_key("fastestLapTime")).alias("_lap"),
     )
-    best = F.min("_lap").over(Window.partitionBy("raceId"))
+    # The filter keeps every row with a lap, so the minimum is unchanged; naming
+    # both aggregates keeps them in this branch, so it shares the shuffle above.
+    best = (per.where(F.col("_lap").isNotNull() | F.col("_won").isNotNull())
+            .groupBy("raceId").agg(F.min("_lap").alias("_best")))
     years = clean_races.select("raceId", F.year("date").alias("year")).distinct()
-    credited = (per.select("raceId", "driverId",
-                           F.coalesce("_won", F.lit(False)).alias("_won"),
-                           F.coalesce(F.col("_lap") == best, F.lit(False)).alias("_fast"))
+    credited = (per.join(best, "raceId", "left")
+                .select("raceId", "driverId",
+                        F.coalesce("_won", F.lit(False)).alias("_won"),
+                        F.coalesce(F.col("_lap") == F.col("_best"), F.lit(False)).alias("_fast"))
                 .where(F.col("_won") | F.col("_fast")))
     return (credited.join(years, "raceId", "inner")
             .groupBy("year", "driverId")

@@ -70,3 +70,14 @@ def test_lap_sixtieths_orders_like_lap_text(spark):
     df = spark.createDataFrame([(x,) for x in laps], "lap STRING")
     got = [r[0] for r in df.select(lap_sixtieths("lap")).collect()]
     assert got == [59 * 60 + 59, 3600, 3600 + 28 * 60 + 18, 23 * 3600 + 59 * 60 + 59, None]
+
+
+def test_standings_read_results_once(spark):
+    from paddock.plans import jobs
+    from tests.conftest import data_root
+    for job in (jobs.driver_season_wins, jobs.driver_lap_consistency):
+        df = job(spark, f"{data_root()}/sf0.001")
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "ReusedExchange" in plan, job.__name__
+        assert "Window" not in plan, job.__name__
