@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paddock.functions.rules import lap_from_key, lap_key
 from paddock.operators.cleaning import clean_results_columns, result_rejection_reason
 from paddock.operators.report import compose_timestamp
 
@@ -42,19 +43,28 @@ def passing_deliveries(feed: DataFrame, style: str = "observed") -> DataFrame:
             .select(*FEED_META, *RESULT_VALUES))
 
 
-def current_values(passing: DataFrame) -> DataFrame:
+def current_values(passing: DataFrame, style: str = "observed") -> DataFrame:
     """Current value per result id: the latest non-replay delivery.
 
-    One aggregate keyed by ``resultId``; the latest delivery is chosen with
-    ``max_by`` so each id's deliveries are combined map-side.
+    One aggregate keyed by ``resultId``, combined map-side.  Each field is
+    taken with its own ``max_by`` on the unique ``delivery_id``, so all of them
+    come from the same delivery (nulls included).  The lap travels as its
+    integer key (``style`` names its layout), so every aggregation buffer is
+    fixed-width and Spark runs the aggregate as a hash aggregation rather than
+    a sort.
     """
-    latest = F.max_by(
-        F.struct(*RESULT_VALUES[1:], F.col("arrived_at"), F.col("delivery_id")),
-        F.col("delivery_id"),
-    )
+    order = F.col("delivery_id")
     return (passing.where(F.col("source") != "replay")
-            .groupBy("resultId").agg(latest.alias("v"))
-            .select("resultId", "v.*"))
+            .groupBy("resultId")
+            .agg(F.max_by("raceId", order).alias("raceId"),
+                 F.max_by("driverId", order).alias("driverId"),
+                 F.max_by("position", order).alias("position"),
+                 F.max_by(lap_key("fastestLapTime"), order).alias("_lap"),
+                 F.max_by("arrived_at", order).alias("arrived_at"),
+                 F.max(order).alias("delivery_id"))
+            .select("resultId", "raceId", "driverId", "position",
+                    lap_from_key("_lap", style).alias("fastestLapTime"),
+                    "arrived_at", "delivery_id"))
 
 
 def upsert_results(clean_results: DataFrame, current: DataFrame) -> DataFrame:
