@@ -17,6 +17,7 @@ ranks are taken for fewer and fewer positions over longer and longer prefixes:
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,8 +29,9 @@ from pyspark.sql.types import StringType
 
 from paddock.llm.storage import saved, split_by_id
 
-#: Bytes hashed at a position to compare it with others when choosing anchors.
-_GRAM = 8
+#: Rows that a task gathers before it passes them on.
+_FRAME_ROWS = 20_000
+#: Spreads the eight bytes at a position over a hash, to choose anchors by.
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _HIGH = np.uint64(0xFFFFFFFF00000000)
 
@@ -70,37 +72,32 @@ def _ranked(docs: DataFrame, length: int, window: int, areas: bool) -> DataFrame
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            held, size = [], 0
             for name, text, *asked in batch.itertuples(index=False, name=None):
                 data = (text or "").encode("utf-8", "surrogatepass")
-                spots = [(a["first"], a["last"]) for a in asked[0]] if areas else [(0, None)]
-                for found in (segments(data, length, window, *spot) for spot in spots):
-                    anchors, firsts, lasts = (x.tolist() for x in found)
-                    if anchors:
-                        yield pd.DataFrame({
-                            "doc_id": [name] * len(anchors), "first": firsts, "last": lasts,
-                            "head": np.array([digest(data[a:a + reach]) for a in anchors], "u8").view("i8"),
-                            "whole": np.array([digest(data[a:b + length], 1) for a, b in zip(firsts, lasts)],
-                                              "u8").view("i8")})
+                for spot in ([(a["first"], a["last"]) for a in asked[0]] if areas else [(0, None)]):
+                    anchors, firsts, lasts = segments(data, length, window, *spot)
+                    heads = [digest(data[a:a + reach]) for a in anchors.tolist()]
+                    wholes = [digest(data[a:b + length], 1) for a, b in zip(firsts.tolist(), lasts.tolist())]
+                    held.append((itertools.repeat(name, len(heads)), firsts, lasts, heads, wholes))
+                    size += len(heads)
+                if size >= _FRAME_ROWS:
+                    yield _frame(held)
+                    held, size = [], 0
+            if size:
+                yield _frame(held)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInPandas(_gathered(run), f"doc_id {kind}, first int, last int, head bigint, whole bigint")
+    return docs.mapInPandas(run, f"doc_id {kind}, first int, last int, head bigint, whole bigint")
 
 
-def _gathered(run, rows: int = 20_000):
-    """Join the small frames that ``run`` yields into frames of about ``rows`` rows."""
-
-    def joined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts, size = [], 0
-        for part in run(batches):
-            parts.append(part)
-            size += len(part)
-            if size >= rows:
-                yield pd.concat(parts)
-                parts, size = [], 0
-        if parts:
-            yield pd.concat(parts)
-
-    return joined
+def _frame(held: list[tuple]) -> pd.DataFrame:
+    """One frame of the segments found in several places."""
+    names, firsts, lasts, heads, wholes = zip(*held)
+    joined = itertools.chain.from_iterable
+    return pd.DataFrame({"doc_id": list(joined(names)), "first": np.concatenate(firsts), "last": np.concatenate(lasts),
+                         "head": np.fromiter(joined(heads), np.uint64).view(np.int64),
+                         "whole": np.fromiter(joined(wholes), np.uint64).view(np.int64)})
 
 
 def _without(data: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, list[dict]]:
@@ -124,7 +121,7 @@ def repeated_segments(docs: DataFrame, length: int, windows: tuple[int, ...] = (
     """
     repeats, rows = [], docs
     for window in windows:
-        ranked = _ranked(rows, length, window, rows is not docs)
+        ranked = saved(_ranked(rows, length, window, rows is not docs), "ranks")
         shared = ranked.groupBy("head").count().where("count > 1").select("head")
         left = saved(ranked.join(shared, "head", "left_semi"), "segments")
         wholes = saved(left.groupBy("head", "whole")
