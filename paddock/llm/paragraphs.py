@@ -20,6 +20,9 @@ from paddock.llm.storage import saved, split_by_id
 
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 _SEED = 20
+#: Paragraphs of a bucket that are compared at once, and shingles counted at once.
+_BLOCK = 1000
+_COLUMNS = 4096
 
 
 def shingle_hashes(words: list[bytes], shingle: int) -> list[int]:
@@ -63,30 +66,55 @@ def band_hashes(shingles: list[list[int]], bands: int, rows: int) -> np.ndarray:
     return (joined + np.arange(bands, dtype=np.uint64)[:, None] * np.uint64(0xC2B2AE3D27D4EB4F)).T
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, least_similarity: float) -> DataFrame:
-    """The pairs ``a``, ``b`` whose shingle sets have at least this Jaccard similarity."""
-    both = (pairs.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("one")), "a")
-            .join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("other")), "b"))
-    shared = F.size(F.array_intersect("one", "other"))
-    every = F.size("one") + F.size("other") - shared
-    return both.where(shared >= least_similarity * every).select("a", "b")
+def linked_sets(sets: list[np.ndarray], least_similarity: float) -> np.ndarray:
+    """For each set, the first one it can reach over steps of at least this Jaccard similarity."""
+    sizes = np.array([len(x) for x in sets])
+    _, place, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rows, common = np.repeat(np.arange(len(sets)), sizes), uses[place] > 1
+    rows, (names, columns) = rows[common], np.unique(place[common], return_inverse=True)
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, len(names), _COLUMNS):
+        part = (columns >= start) & (columns < start + _COLUMNS)
+        holds = np.zeros((len(sets), min(_COLUMNS, len(names) - start)), np.float32)
+        holds[rows[part], columns[part] - start] = 1
+        shared += holds @ holds.T
+    near = shared >= least_similarity * (sizes[:, None] + sizes - shared) - 1e-6
+    np.fill_diagonal(near, True)
+    first = np.arange(len(sets))
+    while True:
+        lower = np.where(near, first, len(sets)).min(1)
+        if (lower == first).all():
+            return first
+        first = lower
 
 
 def similar_links(members: DataFrame, sets: DataFrame, least_similarity: float) -> DataFrame:
-    """Links between similar paragraphs that share a band, enough to connect all that belong together.
+    """Links ``a``, ``b`` that connect the paragraphs of each ``bucket`` as their similarities do.
 
-    ``members`` has each ``bucket`` with the ``key`` of every member and the ``least`` of them.  All are
-    compared with the least first.  Two members similar to it are connected already, so only those
-    that aren't are compared with the whole bucket: a large group of near copies costs a link each.
+    ``members`` has the ``key`` of every paragraph of a bucket, ``sets`` its ``shingles``.  A bucket is
+    compared in blocks of about ``_BLOCK`` members, each pair of blocks by itself, so that no task
+    holds a large bucket.  Of the similar pairs only as many come out as connect them.
     """
-    stars = members.where("key != least").select(F.col("least").alias("a"), F.col("key").alias("b")).distinct()
-    linked = saved(_similar(stars, sets, least_similarity), "paragraph-links")
-    apart = saved(members.where("key != least").join(
-        linked.select(F.col("a").alias("least"), F.col("b").alias("key")), ["least", "key"], "left_anti"), "paragraphs-apart")
-    rest = (apart.select("bucket", F.col("key").alias("a"))
-            .join(members.where("key != least").select("bucket", F.col("key").alias("b")), "bucket")
-            .where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    return linked.unionByName(_similar(rest, sets, least_similarity))
+    blocks = members.groupBy("bucket").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
+    dealt = saved(members.select("bucket", "key").join(blocks, "bucket")
+                  .withColumn("own", own)
+                  .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+                  .select("key", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("part")),
+                  "paragraph-blocks")
+    tasks = max(1, dealt.count() // (4 * _BLOCK))
+
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for rows in group.groupby("part").indices.values():
+            keys = group["key"].to_numpy()[rows]
+            first = linked_sets([np.asarray(x) for x in group["shingles"].to_numpy()[rows]], least_similarity)
+            found.append((keys[first], keys))
+        a, b = (np.concatenate(x) for x in zip(*found))
+        return pd.DataFrame({"a": a, "b": b})[a != b]
+
+    return (dealt.join(sets, "key").withColumn("task", F.pmod("part", F.lit(tasks)))
+            .groupBy("task").applyInPandas(run, "a bigint, b bigint"))
 
 
 def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 20,
@@ -122,8 +150,9 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     paragraphs = saved(texts.mapInPandas(
         places, f"doc_id {kind}, paragraph int, first int, end int, key bigint, bands array<bigint>"), "paragraphs")
     banded = paragraphs.select("key", F.explode("bands").alias("bucket"))
-    shared = (banded.groupBy("bucket").agg(F.min("key").alias("least"), F.max("key").alias("most"))
-              .where("least < most").select("bucket", "least"))
+    # Stored, so that the join below reads both sides from shuffles and Spark can split a hot band.
+    shared = saved(banded.groupBy("bucket").agg(F.min("key").alias("least"), F.max("key").alias("most"))
+                   .where("least < most").select("bucket"), "shared-bands")
     members = saved(banded.join(shared, "bucket").distinct(), "bands")
 
     def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
