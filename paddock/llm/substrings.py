@@ -122,7 +122,8 @@ def repeated_segments(docs: DataFrame, length: int, windows: tuple[int, ...] = (
     repeats, rows = [], docs
     for window in windows:
         ranked = saved(_ranked(rows, length, window, rows is not docs), "ranks")
-        shared = ranked.groupBy("head").count().where("count > 1").select("head")
+        # Stored, so that the join below reads both sides from shuffles and Spark can split a hot rank.
+        shared = saved(ranked.groupBy("head").count().where("count > 1").select("head"), "shared-ranks")
         left = saved(ranked.join(shared, "head", "left_semi"), "segments")
         wholes = saved(left.groupBy("head", "whole")
                        .agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "first", "last")).alias("one")),
