@@ -33,20 +33,26 @@ _SHORT_INTEGER = r"^[+-]?\d{1,18}$"
 _EDGE_SPACE = " \t\n\x0b\f\r"
 
 # Clock times: 24-hour H:mm[:ss[.ffffff]][Z] and 12-hour h:mm[:ss] AM|PM.
-_CLOCK_24 = r"^(\d{1,2}):(\d{2})(?::(\d{2})(?:\.\d{1,6})?)?Z?$"
-_CLOCK_12 = r"^(\d{1,2}):(\d{2})(?::(\d{2}))? (AM|PM)$"
+_CLOCK_24 = r"^(\d{1,2}):(\d{2})(?::(\d{2})(?:\.\d{1,6})?)?Z?\z"
+_CLOCK_12 = r"^(\d{1,2}):(\d{2})(?::(\d{2}))? (AM|PM)\z"
 
 # A lap duration m:ss.f with one to three fraction digits.
-_LAP = r"^(\d{1,2}):([0-5]\d)\.(\d{1,3})$"
+_LAP = r"^(\d{1,2}):([0-5]\d)\.(\d{1,3})\z"
 
 # A calendar date written year-month-day with a four-digit year.
-_DATE = r"^\d{4}-\d{1,2}-\d{1,2}$"
+_DATE = r"^\d{4}-\d{1,2}-\d{1,2}\z"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def null_tokens_to_null(c: Column | str) -> Column:
+    """The text as it is, but null where it is one of :data:`NULL_TOKENS`."""
+    c = _col(c)
+    return F.when(~c.isin(*NULL_TOKENS), c)
+
+
 def _trimmed(c: Column) -> Column:
     return F.btrim(c, F.lit(_EDGE_SPACE))
 
@@ -169,13 +175,9 @@ def lap_from_key(key: Column | str, style: str = "observed") -> Column:
     return F.regexp_replace(F.lpad(_col(key).cast("string"), width, "0"), pattern, layout)
 
 
-def lap_sixtieths(c: Column | str) -> Column:
-    """A published lap ``HH:MM:SS`` as a whole number of sixtieths of a second.
-
-    The published form holds a lap's minutes, seconds and sixtieths of a
-    second in its three fields, so its clock value in seconds counts the lap
-    in sixtieths.  These numbers order laps as their texts do.
-    """
+def lap_millis(c: Column | str) -> Column:
+    """A raw lap ``m:ss.f`` with minutes below 24 in whole milliseconds; null for any other text."""
     c = _col(c)
-    return (F.substring(c, 1, 2).cast("int") * 3600 + F.substring(c, 4, 2).cast("int") * 60
-            + F.substring(c, 7, 2).cast("int"))
+    minutes, seconds = (F.regexp_extract(c, _LAP, k).try_cast("long") for k in (1, 2))
+    millis = F.rpad(F.regexp_extract(c, _LAP, 3), 3, "0").try_cast("long")
+    return F.when(c.rlike(_LAP) & (minutes < 24), (minutes * 60 + seconds) * 1000 + millis)

@@ -19,13 +19,15 @@ from paddock.functions.rules import (
     integer_rule,
     lap_clock,
     lap_duration,
+    lap_millis,
     number_rule,
     time_rule,
 )
 
 #: Lap styles: ``"observed"`` writes the fixed-width ``HH:MM:SS`` form of the
-#: published yearly files; ``"specified"`` writes ``MM:SS.t`` durations.
-LAP_STYLES = {"observed": lap_clock, "specified": lap_duration}
+#: published yearly files; ``"specified"`` writes ``MM:SS.t`` durations; ``"milliseconds"``
+#: gives whole milliseconds as BIGINT, for comparing laps at full precision.
+LAP_STYLES = {"observed": lap_clock, "specified": lap_duration, "milliseconds": lap_millis}
 
 RACE_REQUIRED = ("raceId", "year")
 RESULT_REQUIRED = ("resultId", "raceId", "driverId")
@@ -113,11 +115,6 @@ def clean_results_columns(style: str = "observed") -> list[Column]:
     return [expr.alias(name) for name, expr in _result_rules(style).items()]
 
 
-def clean_races_columns() -> list[Column]:
-    """The six clean race columns as expressions over the raw text columns."""
-    return [expr.alias(name) for name, expr in _race_rules().items()]
-
-
 def _keep_condition(df: DataFrame, required: tuple[str, ...]) -> Column:
     cond = F.lit(True)
     for c in required:

@@ -143,7 +143,7 @@ def join_coverage_counts(clean_races: DataFrame, clean_results: DataFrame) -> Da
     known = F.col("k").isNotNull()
     report_rows = F.when(known, F.col("d") * F.greatest(F.lit(1), k * w))
     return both.agg(
-        F.sum(F.when(known & (n > 0), k * n).otherwise(k + n)).cast("long").alias("joined_rows"),
+        F.coalesce(F.sum(F.when(known & (n > 0), k * n).otherwise(k + n)), F.lit(0)).cast("long").alias("joined_rows"),
         F.coalesce(F.sum(k * n), F.lit(0)).cast("long").alias("matched_rows"),
         F.count_if(known & (n == 0)).alias("races_without_results"),
         F.coalesce(F.sum(F.when(~known, n)), F.lit(0)).cast("long").alias("results_without_race"),

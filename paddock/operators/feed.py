@@ -182,8 +182,3 @@ def winner_changes(passing: DataFrame) -> DataFrame:
     )
     return (both.where(F.col("initial_winners") != F.col("final_winners"))
             .join(updated, "raceId", "left"))
-
-
-def merged_current(feed_current: DataFrame) -> DataFrame:
-    """The current feed values as clean result rows (no ``updated_at``)."""
-    return feed_current.select(*RESULT_VALUES)

@@ -39,7 +39,7 @@ PUBLISHED_KEYS = {
     "race_fastest_lap": "Race Fastest Lap",
 }
 
-#: Column renames and key names of the report in the style the brief asks for.
+#: Column renames of the report in the specified style, and its key names per report column.
 SPECIFIED_RENAMES = {
     "race_date": "race_datetime",
     "race_winning_driverid": "race_winning_driver_id",
@@ -47,8 +47,8 @@ SPECIFIED_RENAMES = {
 SPECIFIED_KEYS = {
     "race_name": "Race Name",
     "race_round": "Race Round",
-    "race_datetime": "Race Datetime",
-    "race_winning_driver_id": "Race Winning driverId",
+    "race_date": "Race Datetime",
+    "race_winning_driverid": "Race Winning driverId",
     "race_fastest_lap": "Race Fastest Lap",
 }
 

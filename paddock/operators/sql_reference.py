@@ -70,6 +70,13 @@ def _lap_specified(x: str) -> str:
             f"regexp_extract({x}, {_LAP}, 2) || '.' || left(regexp_extract({x}, {_LAP}, 3), 1) END)")
 
 
+def _lap_millis(x: str) -> str:
+    mins, secs = (f"TRY_CAST(regexp_extract({x}, {_LAP}, {k}) AS BIGINT)" for k in (1, 2))
+    ms = f"TRY_CAST(rpad(regexp_extract({x}, {_LAP}, 3), 3, '0') AS BIGINT)"
+    return (f"(CASE WHEN regexp_full_match({x}, {_LAP}) AND {mins} < 24 "
+            f"THEN ({mins} * 60 + {secs}) * 1000 + {ms} END)")
+
+
 _CLEAN_RACES = f"""
 clean_races AS (
   SELECT {_integer('raceId')} AS raceId, {_integer('year')} AS year,
@@ -222,15 +229,20 @@ SELECT CAST(year(race_date) AS INT) AS year, * FROM report"""
 REPORT_YEARS_SQL = f"""{_REPORT}
 SELECT DISTINCT CAST(year(race_date) AS INT) AS year FROM report ORDER BY year"""
 
-WRITE_YEARLY_JSON_SQL = f"""{_REPORT}
+def _yearly_files(lap, date: str, winner: str) -> str:
+    return f"""{_report(lap)}
 SELECT CAST(year(race_date) AS INT) AS year,
        row_number() OVER (PARTITION BY year(race_date) ORDER BY raceId NULLS FIRST,
          race_winning_driverid NULLS FIRST, race_date NULLS FIRST, race_name NULLS FIRST,
          race_round NULLS FIRST) AS ordinal,
-       race_name, race_round, strftime(race_date, '%Y-%m-%dT%H:%M:%S.%g') AS race_date,
-       race_winning_driverid, race_fastest_lap
+       race_name, race_round, strftime(race_date, '%Y-%m-%dT%H:%M:%S.%g') AS {date},
+       race_winning_driverid AS {winner}, race_fastest_lap
 FROM report"""
 
+
+WRITE_YEARLY_JSON_SQL = _yearly_files(_lap, "race_date", "race_winning_driverid")
+WRITE_YEARLY_JSON_SPECIFIED_SQL = _yearly_files(_lap_specified, "race_datetime", "race_winning_driver_id")
+
 YEARLY_REPORT_SUMMARY_SQL = f"""{_REPORT},
 per_race AS (
   SELECT year(race_date) AS year, raceId, count(*) AS n,
@@ -395,7 +407,7 @@ SELECT r.raceId, COALESCE(s.result_rows, 0) AS result_rows,
        COALESCE(s.drivers, 0) AS drivers, COALESCE(s.laps_recorded, 0) AS laps_recorded
 FROM (SELECT DISTINCT raceId FROM clean_races) r LEFT JOIN stats s ON r.raceId = s.raceId"""
 
-DRIVER_SEASON_WINS_SQL = f"""WITH {_CLEAN_RACES}, {_clean_results(_lap)},
+DRIVER_SEASON_WINS_SQL = f"""WITH {_CLEAN_RACES}, {_clean_results(_lap_millis)},
 years AS (SELECT DISTINCT raceId, year(date) AS year FROM clean_races),
 per AS (
   SELECT raceId, driverId, bool_or(position = 1) AS won, min(fastestLapTime) AS lap
@@ -409,13 +421,11 @@ FROM per p JOIN best b ON p.raceId = b.raceId JOIN years y ON p.raceId = y.raceI
 WHERE p.won OR p.lap = b.best
 GROUP BY y.year, p.driverId"""
 
-DRIVER_LAP_CONSISTENCY_SQL = f"""WITH {_CLEAN_RACES}, {_clean_results(_lap)},
+DRIVER_LAP_CONSISTENCY_SQL = f"""WITH {_CLEAN_RACES}, {_clean_results(_lap_millis)},
 years AS (SELECT DISTINCT raceId, year(date) AS year FROM clean_races),
 per AS (
   SELECT raceId, driverId,
-         min(CAST(substr(fastestLapTime, 1, 2) AS INT) * 3600
-             + CAST(substr(fastestLapTime, 4, 2) AS INT) * 60
-             + CAST(substr(fastestLapTime, 7, 2) AS INT)) AS lap
+         min(fastestLapTime) AS lap
   FROM clean_results WHERE fastestLapTime IS NOT NULL GROUP BY raceId, driverId
 ),
 best AS (SELECT raceId, min(lap) AS best FROM per GROUP BY raceId),
@@ -424,9 +434,9 @@ gaps AS (
   FROM per p JOIN best b ON p.raceId = b.raceId JOIN years y ON p.raceId = y.raceId
 )
 SELECT year, driverId, count(*) AS races_with_lap,
-       count(*) FILTER (WHERE gap <= 60) AS races_within_margin,
-       (count(*) FILTER (WHERE gap <= 60)) / count(*) AS share_within_margin,
-       sum(gap) / 60.0 / count(*) AS mean_gap_seconds
+       count(*) FILTER (WHERE gap <= 1000) AS races_within_margin,
+       (count(*) FILTER (WHERE gap <= 1000)) / count(*) AS share_within_margin,
+       sum(gap) / 1000.0 / count(*) AS mean_gap_seconds
 FROM gaps GROUP BY year, driverId"""
 
 FEED_DELIVERY_LATENCY_SQL = f"""WITH {_CLEAN_RACES}, {_TIMED}, {_PASSING},
@@ -499,6 +509,7 @@ REFERENCE_SQL = {
     "split_by_year": SPLIT_BY_YEAR_SQL,
     "report_years": REPORT_YEARS_SQL,
     "write_yearly_json": WRITE_YEARLY_JSON_SQL,
+    "write_yearly_json_specified": WRITE_YEARLY_JSON_SPECIFIED_SQL,
     "report_partitioned_write": SPLIT_BY_YEAR_SQL,
     "yearly_report_summary": YEARLY_REPORT_SUMMARY_SQL,
     "orphan_results": ORPHAN_RESULTS_SQL,

@@ -2,7 +2,8 @@
 
 Results are read once and first reduced to one row per (race, driver) with a
 map-side-combined aggregate, so a driver's repeated rows are combined before
-the shuffle.
+the shuffle.  Their ``fastestLapTime`` must be in milliseconds (the lap style
+``milliseconds``): the published lap forms are cut, and would tie laps that differ.
 
 Both standings take each race's best lap as a grouped minimum over that
 reduced table, joined back on the race id.  Both sides of the join come from
@@ -18,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paddock.functions.rules import lap_key, lap_sixtieths
 
 
 def driver_season_wins(clean_races: DataFrame, clean_results: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def driver_season_wins(clean_races: DataFrame, clean_results: DataFrame) -> Data
     """
     per = clean_results.groupBy("raceId", "driverId").agg(
         F.max(F.col("position") == F.lit(1.0)).alias("_won"),
-        F.min(lap_key("fastestLapTime")).alias("_lap"),
+        F.min("fastestLapTime").alias("_lap"),
     )
     # The filter keeps every row with a lap, so the minimum is unchanged; naming
     # both aggregates keeps them in this branch, so it shares the shuffle above.
@@ -71,16 +71,16 @@ def driver_lap_consistency(clean_races: DataFrame, clean_results: DataFrame,
     """
     per = (clean_results.where(F.col("fastestLapTime").isNotNull())
            .groupBy("raceId", "driverId")
-           .agg(F.min(lap_sixtieths("fastestLapTime")).alias("_lap")))
+           .agg(F.min("fastestLapTime").alias("_lap")))
     best = per.groupBy("raceId").agg(F.min("_lap").alias("_best"))
     years = clean_races.select("raceId", F.year("date").alias("year")).distinct()
     gaps = (per.join(best, "raceId").join(years, "raceId")
             .select("year", "driverId", (F.col("_lap") - F.col("_best")).alias("_gap")))
-    within = F.col("_gap") <= F.lit(margin_seconds * 60.0)
+    within = F.col("_gap") <= F.lit(margin_seconds * 1000)
     return (gaps.groupBy("year", "driverId")
             .agg(F.count(F.lit(1)).alias("races_with_lap"),
                  F.count_if(within).alias("races_within_margin"),
-                 (F.sum("_gap") / F.lit(60.0) / F.count(F.lit(1))).alias("mean_gap_seconds"))
+                 (F.sum("_gap") / F.lit(1000.0) / F.count(F.lit(1))).alias("mean_gap_seconds"))
             .select("year", "driverId", "races_with_lap", "races_within_margin",
                     (F.col("races_within_margin") / F.col("races_with_lap"))
                     .alias("share_within_margin"),

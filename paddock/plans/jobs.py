@@ -17,7 +17,7 @@ from paddock.plans import pipeline
 from paddock.session import work_folder
 from paddock.sinks import yearly_json
 from paddock.sources import landing
-from paddock.sources.tables import landing_files, raw_feed, raw_races, raw_results
+from paddock.sources.tables import landing_files, raw_feed, raw_races, raw_results, stream_path
 from paddock.streaming import feed as feed_stream
 from paddock.streaming import landing as landing_stream
 
@@ -73,12 +73,12 @@ def normalize_lap_specified(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_races(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean race calendar."""
-    return _clean(spark, data_dir)[0]
+    return cleaning.clean_races(raw_races(spark, data_dir))
 
 
 def clean_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean results."""
-    return _clean(spark, data_dir)[1]
+    return cleaning.clean_results(raw_results(spark, data_dir))
 
 
 def cleaning_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,12 +196,12 @@ def race_field_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def driver_season_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per season year and driver: races won and fastest laps set."""
-    return standings.driver_season_wins(*_clean(spark, data_dir))
+    return standings.driver_season_wins(*_clean(spark, data_dir, "milliseconds"))
 
 
 def driver_lap_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per season year and driver: races where their best lap is within a second of the race's."""
-    return standings.driver_lap_consistency(*_clean(spark, data_dir))
+    return standings.driver_lap_consistency(*_clean(spark, data_dir, "milliseconds"))
 
 
 def races_without_winner(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,12 +323,20 @@ def incremental_yearly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return yearly_json.read_yearly_json(spark, out)
 
 
+def write_yearly_json_specified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly files with laps as minutes, seconds and tenths, under the specified key names; read back."""
+    out = f"{work_folder(spark, 'yearly-specified')}/stats"
+    rows = report.race_report(*_clean(spark, data_dir, "specified"), "specified")
+    yearly_json.write_yearly_json(rows, out, report.SPECIFIED_KEYS)
+    return report.specified_style(yearly_json.read_yearly_json(spark, out, report.SPECIFIED_KEYS))
+
+
 # --- streams, run until the available input is consumed ---------------------
 
 def landing_file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest landed files as a stream; returns the per-file rows of the manifest."""
     work = work_folder(spark, "landing-stream")
-    stream = landing_stream.read_landing_stream(spark, data_dir, "landing_files.parquet")
+    stream = landing_stream.read_landing_stream(spark, stream_path(data_dir, "landing_files"))
     landing_stream.start_landing_stream(stream, f"{work}/tables", f"{work}/checkpoint").awaitTermination()
     return pipeline.ingested_files(spark, f"{work}/tables")
 
@@ -336,7 +344,7 @@ def landing_file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_clean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the delivery log as a stream; returns the clean feed table."""
     work = work_folder(spark, "feed-clean")
-    stream = feed_stream.read_feed_stream(spark, data_dir, "result_feed.parquet")
+    stream = feed_stream.read_feed_stream(spark, stream_path(data_dir, "result_feed"))
     feed_stream.start_clean_stream(stream, f"{work}/clean", f"{work}/quarantine",
                                    f"{work}/checkpoint").awaitTermination()
     return feed_stream.read_clean_feed(spark, f"{work}/clean")
@@ -345,7 +353,7 @@ def feed_clean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the race report current from the delivery stream; returns the live report."""
     work = work_folder(spark, "feed-report")
-    stream = feed_stream.read_feed_stream(spark, data_dir, "result_feed.parquet")
+    stream = feed_stream.read_feed_stream(spark, stream_path(data_dir, "result_feed"))
     feed_stream.start_report_stream(stream, clean_races(spark, data_dir), f"{work}/state",
                                     f"{work}/checkpoint").awaitTermination()
     return feed_stream.read_live_report(spark, f"{work}/state")

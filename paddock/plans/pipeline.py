@@ -8,7 +8,7 @@ Landing ingest keeps its outputs under one target folder::
     ingested/run_id=R/        one row per file handled by run R (written last)
 
 The ``ingested`` manifest is the commit record: a run's outputs count only once
-its manifest part exists, and files whose path is already in the manifest are
+its manifest part is complete, and files whose path is already in the manifest are
 skipped.  A run that dies half-way leaves uncommitted folders that readers
 ignore and a rerun redoes, so no file is ever loaded twice or lost.
 """
@@ -27,24 +27,33 @@ from paddock.sinks import yearly_json
 from paddock.sources import landing
 
 MANIFEST = "ingested"
-FILE_COLUMNS = ("file_id", "path", "dataset", "admitted", "reason", "records")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+_MANIFEST_SCHEMA = "file_id BIGINT, path STRING, dataset STRING, admitted BOOLEAN, reason STRING, records BIGINT"
+
+
+def _committed_runs(spark: SparkSession, target: str) -> list[str]:
+    """Folder names ``run_id=R`` of the runs whose manifest was written to its end.
+
+    A write that died leaves a folder without Spark's success mark.
+    """
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{target}/{MANIFEST}/run_id=*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(status.getPath().getParent().getName() for status in found or ())
 
 
 def committed(spark: SparkSession, target: str, table: str) -> DataFrame:
-    """Rows of ``table`` under ``target`` written by committed runs only."""
-    runs = spark.read.parquet(f"{target}/{MANIFEST}").select("run_id").distinct()
-    return spark.read.parquet(f"{target}/{table}").join(runs, "run_id", "left_semi")
+    """Rows of ``table`` under ``target`` written by committed runs only; there must be one."""
+    folder = f"{target}/{table}"
+    return spark.read.option("basePath", folder).parquet(*[f"{folder}/{run}" for run in _committed_runs(spark, target)])
 
 
-def ingested_files(spark: SparkSession, target: str) -> DataFrame:
-    """Every file handled so far: its check result and record count."""
-    return spark.read.parquet(f"{target}/{MANIFEST}").select(*FILE_COLUMNS)
+def ingested_files(spark: SparkSession, target: str, but: str | None = None) -> DataFrame:
+    """Every file handled so far, except by run ``but``: its check result and record count."""
+    runs = [f"{target}/{MANIFEST}/{run}" for run in _committed_runs(spark, target) if run != f"run_id={but}"]
+    if not runs:
+        return spark.createDataFrame([], _MANIFEST_SCHEMA)
+    return spark.read.schema(_MANIFEST_SCHEMA).parquet(*runs)
 
 
 def ingest_landed_files(files: DataFrame, target: str, run_id: str | None = None) -> DataFrame:
@@ -57,10 +66,7 @@ def ingest_landed_files(files: DataFrame, target: str, run_id: str | None = None
     """
     spark = files.sparkSession
     run_id = run_id or uuid.uuid4().hex
-    if _exists(spark, f"{target}/{MANIFEST}"):
-        done = (spark.read.parquet(f"{target}/{MANIFEST}")
-                .where(F.col("run_id") != run_id).select("path"))
-        files = files.join(done, "path", "left_anti")
+    files = files.join(ingested_files(spark, target, but=run_id).select("path"), "path", "left_anti")
     checked = landing.check_files(files).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for dataset in ("races", "results"):
@@ -72,7 +78,7 @@ def ingest_landed_files(files: DataFrame, target: str, run_id: str | None = None
         (checks.write.mode("overwrite").parquet(f"{target}/{MANIFEST}/run_id={run_id}"))
     finally:
         checked.unpersist()
-    return spark.read.parquet(f"{target}/{MANIFEST}/run_id={run_id}").select(*FILE_COLUMNS)
+    return spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{target}/{MANIFEST}/run_id={run_id}")
 
 
 def csv_to_yearly_json(files: DataFrame, out_dir: str, rejected_dir: str,

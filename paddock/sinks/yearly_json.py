@@ -11,8 +11,8 @@ shuffle by year is also the write's partitioning, so each year is written by
 one task into a staging folder and then renamed into place.  Years absent from
 the report are left untouched.
 
-Reading a file back assigns each record its 1-based position from line
-numbers, computed per file split, so large files are read in parallel.
+Reading a file back scans it once and numbers its lines in the order of its
+splits, so large files are read in parallel.
 """
 
 from __future__ import annotations
@@ -24,21 +24,15 @@ from pyspark.sql import functions as F
 
 from paddock.operators.report import PUBLISHED_KEYS, split_by_year
 
-#: Schema of a published record, by key name, with the date kept as written.
-_RECORD_SCHEMA = (
-    "`Race Name` STRING, `Race Round` BIGINT, `Race Date` STRING, "
-    "`Race Winning DriverID` BIGINT, `Race Fastest Lap` STRING"
-)
+#: Types of a published record's values, by report column, with the date kept as written.
+_RECORD_TYPES = {"race_name": "STRING", "race_round": "BIGINT", "race_date": "STRING",
+                 "race_winning_driverid": "BIGINT", "race_fastest_lap": "STRING"}
 _JSON_OPTIONS = {
     "ignoreNullFields": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS",
 }
 _FILE_NAME = r"^stats_(\d+)\.json$"
 
-READ_BACK_COLUMNS = ("year", "ordinal", "race_name", "race_round", "race_date",
-                     "race_winning_driverid", "race_fastest_lap")
-
-
 def record_order() -> list:
     """Record order within a year: race id, winner, date, name, round; nulls first."""
     return [F.col(c).asc_nulls_first() for c in
@@ -121,36 +115,27 @@ def published_years_exist(spark: SparkSession, out_dir: str) -> bool:
 def published_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     """``(year, ordinal, line)`` of every published ``stats_{year}.json`` under ``out_dir``.
 
-    Positions come from line numbers: each file split counts its lines, the
-    counts of earlier splits of the same file are summed over a small per-split
-    table (one row per split, broadcast), and each line adds its offset within
-    its split.
+    Positions are line numbers: lines are ordered by file split and place in it.
     """
     lines = (spark.read.text(f"{out_dir.rstrip('/')}/stats_*.json")
              .select(F.col("_metadata.file_name").alias("_file"),
                      F.col("_metadata.file_block_start").alias("_block"),
-                     F.monotonically_increasing_id().alias("_id"), "value"))
-    splits = lines.groupBy("_file", "_block").agg(
-        F.min("_id").alias("_first_id"), F.count(F.lit(1)).alias("_n"))
-    before = F.sum("_n").over(Window.partitionBy("_file").orderBy("_block")) - F.col("_n")
-    splits = splits.select("_file", "_block", "_first_id", before.alias("_before"))
-    return (lines.join(F.broadcast(splits), ["_file", "_block"])
-            .select(F.regexp_extract("_file", _FILE_NAME, 1).cast("int").alias("year"),
-                    (F.col("_id") - F.col("_first_id") + F.col("_before") + 1).alias("ordinal"),
-                    F.col("value").alias("line")))
-
-
-def read_yearly_json(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Read published yearly files back: one row per array element, with its position."""
-    record = F.from_json(F.regexp_replace("line", r"^[\[,]|\]$", ""), _RECORD_SCHEMA)
+                     F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line")))
+    ordinal = F.row_number().over(Window.partitionBy("_file").orderBy("_block", "_id"))
+    return lines.select(F.regexp_extract("_file", _FILE_NAME, 1).cast("int").alias("year"),
+                        ordinal.cast("long").alias("ordinal"), "line")
+
+
+def read_yearly_json(spark: SparkSession, out_dir: str, keys: dict[str, str] = PUBLISHED_KEYS) -> DataFrame:
+    """Read published yearly files back: one row per array element, with its position.
+
+    ``keys`` are those that the files were written with; dates come back as written.
+    """
+    schema = ", ".join(f"`{key}` {_RECORD_TYPES[column]}" for column, key in keys.items())
+    record = F.from_json(F.regexp_replace("line", r"^[\[,]|\]$", ""), schema)
     return (published_lines(spark, out_dir)
             .select("year", "ordinal", record.alias("r"))
-            .select("year", "ordinal",
-                    F.col("r.`Race Name`").alias("race_name"),
-                    F.col("r.`Race Round`").alias("race_round"),
-                    F.col("r.`Race Date`").alias("race_date"),
-                    F.col("r.`Race Winning DriverID`").alias("race_winning_driverid"),
-                    F.col("r.`Race Fastest Lap`").alias("race_fastest_lap")))
+            .select("year", "ordinal", *[F.col(f"r.`{key}`").alias(column) for column, key in keys.items()]))
 
 
 def write_partitioned_report(report: DataFrame, path: str) -> None:

@@ -1,15 +1,16 @@
 """Landed CSV files: header contracts and record scans.
 
 Each landed file is one row holding its whole text (``body``).  A file is
-parsed inside its own row with Spark's higher-order array functions: lines are
-split off, each line is split into CSV fields and unquoted, and the header is
-checked against the dataset's contract.  No step needs a shuffle; records are
-produced by exploding the admitted files' lines, so work spreads over the files
-in every partition.
+parsed once, inside its own row, with Spark's higher-order array functions:
+lines are split off and each line is split into unquoted CSV fields.  Header
+checks read the parsed fields, and records come from exploding the admitted
+files' lines, so no step needs a shuffle and work spreads over the files in
+every partition.
 
 CSV dialect: comma separators, LF or CRLF line ends (the last one optional),
 double-quoted fields that may hold commas, a doubled quote inside a quoted field
-standing for one quote.  Blank lines are skipped.
+standing for one quote.  The first line is the header, even if it is blank;
+blank lines after it are skipped.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paddock.functions.rules import NULL_TOKENS
+from paddock.functions.rules import null_tokens_to_null
 from paddock.sources.tables import RACES_COLUMNS, RESULTS_COLUMNS
 
 #: Column contract of each landed dataset, in contract order.
@@ -25,14 +26,10 @@ CONTRACTS = {"races": RACES_COLUMNS, "results": RESULTS_COLUMNS}
 
 # One CSV field: a quoted field, or any run of characters up to the next comma.
 # The look-behind anchors every field at the start of the line or after a
-# separator, so empty fields are found too.
-_FIELD = r'(?<=^|,)("(?:[^"]|"")*"|[^,]*)'
-_QUOTED = r'^"(.*)"$'
-
-
-def _lines(body: Column) -> Column:
-    """Non-blank lines of a file body, line ends removed."""
-    return F.filter(F.split(body, r"\r?\n", -1), lambda line: line != F.lit(""))
+# separator, so empty fields are found too.  The quoted part is possessive: it
+# never backtracks, so a field may be of any length.
+_FIELD = r'(?<=^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+_QUOTED = r'(?s)^"(.*)"\z'
 
 
 def split_fields(line: Column) -> Column:
@@ -41,53 +38,54 @@ def split_fields(line: Column) -> Column:
     return F.transform(
         raw,
         lambda f: F.when(
-            f.rlike(_QUOTED),
-            F.regexp_replace(F.regexp_extract(f, _QUOTED, 1), '""', '"'),
+            f.startswith('"') & f.rlike(_QUOTED),
+            F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
         ).otherwise(f),
     )
 
 
-def _null_token(value: Column) -> Column:
-    return F.when(~value.isin(*NULL_TOKENS), value)
+def _once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add computed columns that later filters and projections read instead of computing them again.
+
+    A generator is a boundary that the optimizer neither merges with the projections above
+    it nor pushes filters through.
+    """
+    row = F.struct(*[value.alias(name) for name, value in columns.items()])
+    return df.select("*", F.inline(F.array(row)))
 
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """Add ``_header`` (the header fields) and ``_data`` (the data lines) to each file row."""
-    lines = _lines(F.col("body"))
-    return files.withColumns({
-        "_header": F.when(F.size(lines) > 0, split_fields(F.get(lines, 0)))
-                    .otherwise(F.array().cast("array<string>")),
-        "_data": F.when(F.size(lines) > 1, F.slice(lines, 2, F.size(lines)))
-                  .otherwise(F.array().cast("array<string>")),
-    })
+    """Add ``_header`` (the header fields), ``_data`` (the fields of every record) and ``_long``.
+
+    ``_long`` says whether some record has more fields than the header.
+    """
+    parsed = _once(files, _lines=F.split("body", r"\r?\n", -1))
+    lines = F.col("_lines")
+    header = F.when(F.col("body") != "", split_fields(F.get(lines, 0))).otherwise(F.array().cast("array<string>"))
+    data = F.transform(F.filter(F.slice(lines, 2, F.size(lines)), lambda line: line != ""), split_fields)
+    parsed = _once(parsed, _header=header, _data=data).drop("_lines")
+    return parsed.withColumn("_long", F.exists("_data", lambda fields: F.size(fields) > F.size("_header")))
 
 
-def _too_long(header: Column, data: Column) -> Column:
-    width = F.size(header)
-    return F.exists(data, lambda line: F.size(split_fields(line)) > width)
+def header_problem(header: Column, dataset: str) -> Column:
+    """The first header check that fails: ``column_count`` or ``column_names``; null if none does."""
+    names = F.array(*[F.lit(c) for c in CONTRACTS[dataset]])
+    return (F.when(F.size(header) != len(CONTRACTS[dataset]), F.lit("column_count"))
+            .when(F.size(F.array_except(names, header)) + F.size(F.array_except(header, names)) > 0,
+                  F.lit("column_names")))
 
 
 def _checked(files: DataFrame, dataset: str) -> DataFrame:
     """Parsed files of ``dataset`` with every contract check as a column."""
-    contract = CONTRACTS[dataset]
-    names = F.array(*[F.lit(c) for c in contract])
-    parsed = parse_files(files.where(F.col("dataset") == dataset))
-    header, data = F.col("_header"), F.col("_data")
-    missing = F.filter(names, lambda c: ~F.array_contains(header, c))
-    extra = F.filter(header, lambda h: ~F.array_contains(names, h))
-    n_columns = F.size(header)
-    reason = (
-        F.when(n_columns != len(contract), F.lit("column_count"))
-        .when((F.size(missing) > 0) | (F.size(extra) > 0), F.lit("column_names"))
-        .when(_too_long(header, data), F.lit("extra_fields"))
-        .otherwise(F.lit("ok"))
-    )
-    return parsed.withColumns({
+    names = F.array(*[F.lit(c) for c in CONTRACTS[dataset]])
+    header = F.col("_header")
+    reason = F.coalesce(header_problem(header, dataset), F.when(F.col("_long"), F.lit("extra_fields")), F.lit("ok"))
+    return parse_files(files.where(F.col("dataset") == dataset)).withColumns({
         "reason": reason,
-        "n_columns": n_columns.cast("int"),
-        "missing": missing,
-        "extra": extra,
-        "records": F.size(data).cast("long"),
+        "n_columns": F.size(header).cast("int"),
+        "missing": F.filter(names, lambda c: ~F.array_contains(header, c)),
+        "extra": F.filter(header, lambda h: ~F.array_contains(names, h)),
+        "records": F.size("_data").cast("long"),
     }).withColumn("admitted", F.col("reason") == "ok")
 
 
@@ -109,24 +107,12 @@ def _explode_records(parsed: DataFrame, dataset: str) -> DataFrame:
     fields = F.col("_fields")
 
     def bind(name: str) -> Column:
-        idx = F.array_position(F.col("_header"), name)
-        value = F.when((idx > 0) & (idx <= F.size(fields)),
-                       F.try_element_at(fields, idx.cast("int")))
-        return _null_token(value).alias(name)
-
-    records = (parsed.select("file_id", "_header",
-                             F.posexplode("_data").alias("_pos", "_line"))
-               .withColumn("_fields", split_fields(F.col("_line"))))
-    return records.select(
-        "file_id",
-        (F.col("_pos") + 1).cast("long").alias("record"),
-        *[bind(c) for c in CONTRACTS[dataset]],
-    )
-
+        place = F.array_position(F.col("_header"), name).cast("int")
+        return null_tokens_to_null(F.when(place > 0, F.get(fields, place - 1))).alias(name)
 
-def admitted_records(files: DataFrame, dataset: str) -> DataFrame:
-    """Raw text records of the landed files of ``dataset`` that pass the contract check."""
-    return _explode_records(_checked(files, dataset).where(F.col("admitted")), dataset)
+    records = parsed.select("file_id", "_header", F.posexplode("_data").alias("_pos", "_fields"))
+    return records.select("file_id", (F.col("_pos") + 1).cast("long").alias("record"),
+                          *[bind(c) for c in CONTRACTS[dataset]])
 
 
 FILE_CHECK_COLUMNS = ("file_id", "path", "dataset", "admitted", "reason", "records")
@@ -135,7 +121,7 @@ FILE_CHECK_COLUMNS = ("file_id", "path", "dataset", "admitted", "reason", "recor
 def check_files(files: DataFrame) -> DataFrame:
     """Every landed file of both datasets, parsed and checked against its contract.
 
-    The result keeps the parsed header and data lines, so a caller that needs
+    The result keeps the parsed header and records, so a caller that needs
     both the per-file checks and the records can persist it and parse each
     body once.
     """
@@ -153,11 +139,6 @@ def records_of(checked: DataFrame, dataset: str) -> DataFrame:
     return _explode_records(admitted, dataset)
 
 
-def checked_files(files: DataFrame) -> DataFrame:
-    """Contract checks of every landed file, both datasets, with ``dataset``."""
-    return file_checks(check_files(files))
-
-
 def scan_records(files: DataFrame, dataset: str) -> DataFrame:
     """Raw text records of every readable landed file of ``dataset``, bound by header name.
 
@@ -168,39 +149,45 @@ def scan_records(files: DataFrame, dataset: str) -> DataFrame:
     the record among the file's data records.
     """
     parsed = parse_files(files.where(F.col("dataset") == dataset))
-    header, data = F.col("_header"), F.col("_data")
-    readable = (
-        (F.size(header) > 0)
-        & (F.size(F.array_distinct(header)) == F.size(header))
-        & ~_too_long(header, data)
-    )
+    header = F.col("_header")
+    readable = (F.size(header) > 0) & (F.size(F.array_distinct(header)) == F.size(header)) & ~F.col("_long")
     return _explode_records(parsed.where(readable), dataset)
 
 
 LANDED_SCHEMA = "file_id BIGINT, path STRING, dataset STRING, landed_at TIMESTAMP, body STRING"
 
 
+def _empty_files(spark, folder: str, pattern: str) -> DataFrame:
+    """Zero-byte files below ``folder``, which Spark's file sources leave out: ``path``, ``landed_at``."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    root = hadoop.Path(folder)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(root, True)
+    named = hadoop.GlobFilter(pattern)
+    found = []
+    while files.hasNext():
+        status = files.next()
+        if status.getLen() == 0 and named.accept(status.getPath()):
+            found.append((status.getPath().toString(), status.getModificationTime()))
+    rows = spark.createDataFrame(found, "path STRING, millis BIGINT")
+    return rows.select("path", F.timestamp_millis("millis").alias("landed_at"))
+
+
 def read_csv_folder(spark, folder: str, dataset: str, pattern: str = "*.csv",
                     missing_ok: bool = False) -> DataFrame:
     """CSV files under ``folder`` as landed-file rows, ready for the checks and scans above.
 
     Each file becomes one row: ``file_id`` is a 64-bit hash of its path,
     ``path`` its full path, ``landed_at`` its modification time and ``body``
-    its text decoded as UTF-8.  Files are read in parallel; a single file must
-    fit in one row.  Spark's file sources skip zero-byte files, so an empty
-    file is not listed (it holds no header and no records).  A missing
-    ``folder`` raises, unless ``missing_ok`` asks for an empty table instead.
+    its text decoded as UTF-8, empty for a zero-byte file.  Files are read in
+    parallel; a single file must fit in one row.  A missing ``folder`` raises,
+    unless ``missing_ok`` asks for an empty table instead.
     """
     root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if missing_ok and not fs.exists(root):
         return spark.createDataFrame([], LANDED_SCHEMA)
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-             .option("recursiveFileLookup", True).load(folder))
-    return files.select(
-        F.xxhash64("path").alias("file_id"),
-        F.col("path"),
-        F.lit(dataset).alias("dataset"),
-        F.col("modificationTime").alias("landed_at"),
-        F.decode("content", "UTF-8").alias("body"),
-    )
+             .option("recursiveFileLookup", True).load(folder)
+             .select("path", F.col("modificationTime").alias("landed_at"), F.decode("content", "UTF-8").alias("body")))
+    files = files.unionByName(_empty_files(spark, folder, pattern).withColumn("body", F.lit("")))
+    return files.select(F.xxhash64("path").alias("file_id"), "path", F.lit(dataset).alias("dataset"), "landed_at", "body")

@@ -14,6 +14,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """Where a stream finds table ``name``, stored as one file or as a folder of files.
+
+    The last letter stands in brackets: Spark streams a single file only by a pattern.
+    """
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def raw_races(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw race calendar: six text columns, any of them null."""
     return read_table(spark, data_dir, "races").select(*RACES_COLUMNS)

@@ -88,6 +88,9 @@ def current_values_stream(deliveries: DataFrame, style: str = "observed") -> Dat
 
 
 DEFAULT_BUCKETS = 64
+#: Given when reading, since a first write that died leaves a folder without any data file.
+_BY_RESULT_SCHEMA = ("resultId BIGINT, raceId BIGINT, driverId BIGINT, position DOUBLE, fastestLapTime STRING, "
+                     f"delivery_id BIGINT, rbucket INT, {BATCH} BIGINT")
 
 
 def _bucket(col: str, buckets: int):
@@ -137,9 +140,10 @@ def start_report_stream(deliveries: DataFrame, clean_races: DataFrame, state_dir
     """
     spark = clean_races.sparkSession
     races_path = f"{state_dir}/races"
-    if not _exists(spark, races_path):
+    # A calendar without the success mark was left by a start that died while writing it.
+    if not _exists(spark, f"{races_path}/_SUCCESS"):
         (compose_timestamp(clean_races).withColumn("cbucket", _bucket("raceId", buckets))
-         .repartition("cbucket").write.partitionBy("cbucket").parquet(races_path))
+         .repartition("cbucket").write.mode("overwrite").partitionBy("cbucket").parquet(races_path))
 
     def write(changed: DataFrame, batch_id: int) -> None:
         batch = F.lit(batch_id)
@@ -150,7 +154,7 @@ def start_report_stream(deliveries: DataFrame, clean_races: DataFrame, state_dir
             before = spark.createDataFrame([], "resultId BIGINT, old_raceId BIGINT")
             if _exists(spark, by_result):
                 rbuckets = _buckets_of(changed.select(_bucket("resultId", buckets).alias("b")), "b")
-                earlier = (spark.read.parquet(by_result)
+                earlier = (spark.read.schema(_BY_RESULT_SCHEMA).parquet(by_result)
                            .where(F.col("rbucket").isin(rbuckets) & (F.col(BATCH) < batch_id))
                            .join(changed.select("resultId"), "resultId", "left_semi"))
                 before = _latest_rows(earlier, ["resultId"]).select(

@@ -96,6 +96,33 @@ def test_scan_results_keeps_short_files(spark):
     assert [tuple(r) for r in rows] == [(11, 1, "104", "10", "1", "3", None)]
 
 
+def _one_file(spark, body):
+    return spark.createDataFrame([(1, "a.csv", "races", dt.datetime(2024, 1, 1), body)], landing.LANDED_SCHEMA)
+
+
+def test_long_quoted_fields(spark):
+    for name in ("x," * 10_000, '"' * 20_000, "a\u2028b"):
+        quoted = name.replace('"', '""')
+        rows = landing.scan_records(_one_file(spark, f'{RACES_HEADER}\n1,2019,1,"{quoted}",2019-01-01,\n'), "races")
+        assert [r["name"] for r in rows.collect()] == [name]
+
+
+def test_a_blank_first_line_is_the_header(spark):
+    files = _one_file(spark, f"\n{RACES_HEADER}\n1,2019,1,X,2019-01-01,\n")
+    row = landing.check_contract(files, "races").first()
+    assert (row["reason"], row["n_columns"], row["records"]) == ("column_count", 1, 2)
+    assert landing.scan_records(files, "races").count() == 0
+
+
+def test_ingest_repeats_a_run_that_died_while_writing_its_manifest(spark, scratch):
+    target = f"{scratch}/landing"
+    os.makedirs(f"{target}/ingested/run_id=dead/_temporary")
+    os.makedirs(f"{target}/raw_races/run_id=dead/_temporary")
+    assert pipeline.ingest_landed_files(_files(spark), target).count() == len(FILES)
+    assert pipeline.ingest_landed_files(_files(spark), target).count() == 0
+    assert pipeline.committed(spark, target, "raw_races").count() == 5
+
+
 def test_ingest_rerun_adds_nothing(spark, scratch):
     target = f"{scratch}/landing"
     first = pipeline.ingest_landed_files(_files(spark), target)
@@ -143,11 +170,11 @@ def test_csv_folder_reads_like_landed_rows(spark, scratch):
         with open(f"{folder}/2019/f{fid}.csv", "w", encoding="utf-8", newline="") as fh:
             fh.write(body)
     files = landing.read_csv_folder(spark, folder, "races")
-    # The zero-byte file f6.csv is skipped by Spark's file listing.
-    assert files.count() == len(bodies) - 1
+    assert files.count() == len(bodies)
     by_name = {r["path"].rsplit("/", 1)[1]: r for r in landing.check_contract(files, "races").collect()}
     assert by_name["f1.csv"]["reason"] == "ok" and by_name["f1.csv"]["records"] == 3
     assert by_name["f8.csv"]["reason"] == "extra_fields"
+    assert by_name["f6.csv"]["reason"] == "column_count" and by_name["f6.csv"]["n_columns"] == 0
     assert landing.scan_records(files, "races").count() == 7
 
 

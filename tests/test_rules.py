@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paddock.functions.rules import (
-    date_rule, integer_rule, lap_clock, lap_duration, number_rule, time_rule,
+    date_rule, integer_rule, lap_clock, lap_duration, lap_millis, number_rule, time_rule,
 )
 
 
@@ -65,11 +65,24 @@ def test_lap_duration(spark):
     assert _apply(spark, lap_duration, list(cases)) == list(cases.values())
 
 
+def test_lap_millis(spark):
+    cases = {"1:29.708": 89708, "1:29.7": 89700, "01:28.30": 88300, "24:00.0": None, "01:30:00": None,
+             "1:29.7\n": None, "": None, None: None}
+    assert _apply(spark, lap_millis, list(cases)) == list(cases.values())
+
+
+def test_a_final_line_end_is_not_part_of_a_time_or_lap(spark):
+    for rule, text in ((time_rule, "14:10:00"), (time_rule, "2:30 PM"), (lap_clock, "1:29.708"),
+                       (lap_duration, "1:29.708"), (date_rule, "2019-03-07")):
+        assert _apply(spark, rule, [text + "\n"]) == [None]
+
+
 @pytest.mark.parametrize("rule", [lap_clock, lap_duration])
 def test_lap_text_order_is_lap_order(spark, rule):
-    laps = ["1:29.708", "1:29.7", "01:28.3", "0:59.99", "9:05.1", "10:00.0", "1:30.000"]
+    laps = ["1:29.908", "1:29.7", "01:28.3", "0:59.99", "9:05.1", "10:00.0", "1:30.000"]
     out = _apply(spark, rule, laps)
     seconds = [int(x.split(":")[0]) * 60 + float(x.split(":")[1]) for x in laps]
     by_text = sorted(range(len(laps)), key=lambda i: out[i])
-    assert [seconds[i] for i in by_text] == sorted(seconds) or len(set(out)) < len(out)
+    assert [seconds[i] for i in by_text] == sorted(seconds)
+    assert len(set(out)) == len(out)
     assert len({len(x) for x in out}) == 1

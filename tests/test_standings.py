@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from paddock.functions.rules import lap_sixtieths
+from paddock.operators.cleaning import clean_results
 from paddock.operators import diagnostics, standings
 
 RACES = "raceId LONG, year LONG, round LONG, name STRING, date DATE, time STRING"
-RESULTS = "resultId LONG, raceId LONG, driverId LONG, position DOUBLE, fastestLapTime STRING"
+RESULTS = "resultId LONG, raceId LONG, driverId LONG, position DOUBLE, fastestLapTime LONG"
 
 
 def _tables(spark):
@@ -19,14 +19,14 @@ def _tables(spark):
          (2, 2021, 2, "B", date(2021, 1, 1), "12:00:00"),
          (3, 2021, 1, "C", date(2021, 5, 1), "12:00:00")], RACES)
     results = spark.createDataFrame(
-        [(10, 1, 100, 1.0, "00:01:30"),
-         (11, 1, 100, 1.0, "00:01:30"),   # the same driver twice: one win, one fastest lap
-         (12, 1, 200, 2.0, "00:01:30"),   # tied fastest lap
+        [(10, 1, 100, 1.0, 89_701),
+         (11, 1, 100, 1.0, 89_701),   # the same driver twice: one win, one fastest lap
+         (12, 1, 200, 2.0, 89_701),   # tied fastest lap
          (13, 1, 300, None, None),
          (20, 2, 300, 1.0, None),
-         (21, 2, 200, 1.0, "00:01:40"),   # two winners
-         (22, 2, 100, None, "00:01:50"),
-         (30, 9, 100, 1.0, "00:00:10")],  # unknown race
+         (21, 2, 200, 1.0, 100_000),   # two winners
+         (22, 2, 100, None, 101_015),
+         (30, 9, 100, 1.0, 10_000)],  # unknown race
         RESULTS)
     return races, results
 
@@ -51,25 +51,32 @@ def test_race_field_summary(spark):
 
 def test_driver_lap_consistency(spark):
     races, results = _tables(spark)
-    # Published laps count sixtieths in their last field: 00:01:30 is 90, 00:01:50 is 110.
+    # In race 2, driver 100 is 1.015 seconds behind driver 200.
     got = {(r["year"], r["driverId"]): (r["races_with_lap"], r["races_within_margin"],
                                         r["share_within_margin"], round(r["mean_gap_seconds"], 6))
            for r in standings.driver_lap_consistency(races, results).collect()}
     assert got == {
-        (2020, 100): (2, 2, 1.0, round(10 / 60 / 2, 6)), (2020, 200): (2, 2, 1.0, 0.0),
-        (2021, 100): (1, 1, 1.0, round(10 / 60, 6)), (2021, 200): (1, 1, 1.0, 0.0),
+        (2020, 100): (2, 1, 0.5, 0.5075), (2020, 200): (2, 2, 1.0, 0.0),
+        (2021, 100): (1, 0, 0.0, 1.015), (2021, 200): (1, 1, 1.0, 0.0),
     }
-    tight = {(r["year"], r["driverId"]): (r["races_within_margin"], r["share_within_margin"])
-             for r in standings.driver_lap_consistency(races, results, 0.1).collect()}
-    assert tight == {(2020, 100): (1, 0.5), (2020, 200): (2, 1.0),
-                     (2021, 100): (0, 0.0), (2021, 200): (1, 1.0)}
+    wide = {(r["year"], r["driverId"]): (r["races_within_margin"], r["share_within_margin"])
+             for r in standings.driver_lap_consistency(races, results, 1.1).collect()}
+    assert wide == {(2020, 100): (2, 1.0), (2020, 200): (2, 1.0),
+                    (2021, 100): (1, 1.0), (2021, 200): (1, 1.0)}
 
 
-def test_lap_sixtieths_orders_like_lap_text(spark):
-    laps = ["00:59:59", "01:00:00", "01:28:18", "23:59:59", None]
-    df = spark.createDataFrame([(x,) for x in laps], "lap STRING")
-    got = [r[0] for r in df.select(lap_sixtieths("lap")).collect()]
-    assert got == [59 * 60 + 59, 3600, 3600 + 28 * 60 + 18, 23 * 3600 + 59 * 60 + 59, None]
+def test_laps_that_differ_by_milliseconds_are_no_tie(spark):
+    races, _ = _tables(spark)
+    raw = spark.createDataFrame([("1", "1", "7", "1", "1:29.708"), ("2", "1", "8", "2", "1:29.701")],
+                                "resultId STRING, raceId STRING, driverId STRING, position STRING, fastestLapTime STRING")
+    rows = standings.driver_season_wins(races, clean_results(raw, "milliseconds")).collect()
+    assert {tuple(r) for r in rows} == {(2020, 7, 1, 0), (2020, 8, 0, 1)}
+
+
+def test_empty_tables_count_nothing(spark):
+    races, results = _tables(spark)
+    row = diagnostics.join_coverage_counts(races.limit(0), results.limit(0)).first()
+    assert set(row) == {0}
 
 
 def test_standings_read_results_once(spark):

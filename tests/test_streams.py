@@ -8,7 +8,7 @@ from paddock.operators import feed
 from paddock.operators.cleaning import clean_races
 from paddock.operators.report import race_report
 from paddock.plans import pipeline
-from paddock.sources.tables import landing_files, raw_feed, raw_races
+from paddock.sources.tables import landing_files, raw_feed, raw_races, stream_path
 from paddock.streaming import feed as feed_stream
 from paddock.streaming import landing as landing_stream
 from tests.compare import assert_same_rows, spark_rows
@@ -65,6 +65,30 @@ def test_feed_streams_resume_and_match_batch(spark, scratch):
                      spark_rows(race_report(known, current)))
 
 
+def test_streams_read_a_table_of_one_file_or_of_many(spark, scratch):
+    import os
+    from paddock.plans import jobs
+    for name in ("races", "result_feed", "landing_files"):
+        table = spark.read.parquet(f"{data_root()}/sf0.001/{name}.parquet")
+        table.repartition(3).write.parquet(f"{scratch}/many/{name}.parquet")
+    for job in (jobs.feed_clean_stream, jobs.landing_file_stream, jobs.feed_report_stream):
+        assert_same_rows(spark_rows(job(spark, f"{scratch}/many")), spark_rows(job(spark, f"{data_root()}/sf0.001")))
+    assert os.path.isdir(f"{scratch}/many/races.parquet")
+
+
+def test_report_stream_repeats_a_start_that_died_while_writing_the_calendar(spark, scratch):
+    import os
+    d = f"{data_root()}/sf0.001"
+    races = clean_races(raw_races(spark, d))
+    for table in ("races", "by_result"):
+        os.makedirs(f"{scratch}/state/{table}/_temporary")
+    stream = feed_stream.read_feed_stream(spark, stream_path(d, "result_feed"))
+    feed_stream.start_report_stream(stream, races, f"{scratch}/state", f"{scratch}/ck").awaitTermination()
+    current = feed.current_values(feed.passing_deliveries(raw_feed(spark, d))).select(*feed.RESULT_VALUES)
+    known = races.join(current.select("raceId").distinct(), "raceId", "left_semi")
+    assert_same_rows(spark_rows(feed_stream.read_live_report(spark, f"{scratch}/state")), spark_rows(race_report(known, current)))
+
+
 def test_landing_stream_resumes_and_matches_batch(spark, scratch):
     d = f"{data_root()}/sf0.01"
     files = landing_files(spark, d)
