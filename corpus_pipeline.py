@@ -29,8 +29,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 400 bytes or more that occur again; documents without any other text go."""
-    found = substrings.remove_repeats(docs)
-    texts = found.select("doc_id", (F.size("spans") > 0).alias("_cut"), substrings.readable("kept").alias("text"))
+    found = substrings.remove_repeats(docs, as_text=True)
+    texts = found.select("doc_id", (F.size("spans") > 0).alias("_cut"), F.col("kept").alias("text"))
     kept = docs.drop("text").join(texts, "doc_id").withColumn("n_chars", F.char_length("text").cast("bigint"))
     return kept.where(~F.col("_cut") | F.col("text").rlike(r"\S")).select(docs.columns)
 
@@ -38,7 +38,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop contaminated documents, and cut long benchmark passages from the others."""
     found = decontamination.find_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    return decontamination.remove_passages(found).select(docs.columns)
+    kept = decontamination.remove_passages(found)
+    return kept.withColumn("n_chars", F.char_length("text").cast("bigint")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,18 +7,18 @@ through it once; after each word it knows the longest run of benchmark words tha
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.storage import saved
 
 #: ASCII other than letters and digits separates words; everything beyond ASCII is part of one.
-_WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-_LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 _SPACED = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
+_WORD = re.compile(b"[^ ]+")
 _NEVER = 1 << 60
 
 
@@ -134,40 +134,48 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     """All columns of ``docs`` with the benchmark passages found in each text.
 
     Adds ``n_words``; ``passages``, the spans of words inside an occurring window as an array of
-    ``first`` and ``end``; and ``found_items``, the ids of the items with occurring windows as
+    ``first`` and ``end``, with the characters ``from`` and ``to``; and ``found_items``, the ids of the items with occurring windows as
     sorted text.  Columns of ``docs`` with these names are replaced.  Null and empty texts have
     no words and no passages; items without words or id are ignored; repeated items count once.
 
     The items are the query set: they go to the tasks in blocks of ``block_items``, so that
     one automaton at a time is in memory, and the documents are never shuffled.
     """
-    made = {"n_words": "bigint", "passages": "array<struct<first:bigint,end:bigint>>",
-            "found_items": "array<string>"}
+    made = ("n_words bigint, passages array<struct<first:bigint,end:bigint,from:bigint,to:bigint>>, "
+            "found_items array<string>")
+    names = ["n_words", "passages", "found_items"]
     items = (benchmark.select(F.col(item_col).cast("string").alias("item"),
                               F.col(item_text_col).alias("text"))
              .where("item is not null and text is not null").distinct())
     blocks = max(1, -(-items.count() // block_items))
-    found = docs.drop(*made).withColumns({k: F.lit(None).cast(v) for k, v in made.items()})
-    schema = found.schema
+    found = docs.drop(*names)
+    before = [F.lit(None).cast("array<struct<first:bigint,end:bigint>>"), F.lit(None).cast("array<string>")]
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
         sent = docs.sparkSession.sparkContext.broadcast([tuple(r) for r in part.collect()])
 
-        def run(batches: Iterator[pd.DataFrame], sent=sent) -> Iterator[pd.DataFrame]:
-            finder = PassageFinder(sent.value, window)
-            for batch in batches:
-                rows = [_merged(finder, *row) for row in
-                        zip(batch[text_col], batch["passages"], batch["found_items"])]
-                for k, name in enumerate(made):
-                    batch[name] = [row[k] for row in rows]
-                yield batch
-
-        found = found.mapInPandas(run, schema)
+        # Only texts and earlier findings go to Python, and only findings come back.
+        seen = _finder(sent, window, made)(text_col, *before)
+        found = found.select(*[c for c in found.columns if c not in names], F.inline(F.array(seen)))
+        before = ["passages", "found_items"]
         if block + 1 < blocks:
             found = saved(found, "passages")
     return found
 
 
+def _finder(sent: Broadcast, window: int, made: str) -> Callable[..., Column]:
+    """A function of a text and what earlier blocks of items gave, for one block of items."""
+
+    @F.pandas_udf(made)
+    def search(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        finder = PassageFinder(sent.value, window)
+        for batch in batches:
+            rows = [_merged(finder, *row) for row in zip(*batch)]
+            yield pd.DataFrame(rows, columns=["n_words", "passages", "found_items"])
+
+    return search
+
+
 def _merged(finder: PassageFinder, text: str | None, before, items_before) -> tuple[int, list[dict], list[str]]:
     """What ``finder`` sees in a text, joined with what earlier blocks of items gave."""
     words = words_of(text)
@@ -180,17 +188,23 @@ def _merged(finder: PassageFinder, text: str | None, before, items_before) -> tu
             else:
                 spans.append([first, end])
     items |= set(() if items_before is None else items_before)
-    return len(words), [{"first": a, "end": b} for a, b in spans], sorted(items)
+    return len(words), characters(text, spans), sorted(items)
 
 
-def without_spans(text: str, spans: list[tuple[int, int]]) -> str:
-    """``text`` without the characters from the first to the last word of each span of words."""
-    data, kept, at = text.encode("utf-8", "surrogatepass"), [], 0
-    places = [m.span() for m in _WORD.finditer(data.translate(_LOWER))]
+def characters(text: str | None, spans: list[list[int]]) -> list[dict]:
+    """Spans of words with the characters ``[from, to)`` of the text that they take up."""
+    if not spans:
+        return []
+    data = text.encode("utf-8", "surrogatepass")
+    places = [m.span() for m in _WORD.finditer(data.translate(_SPACED))]
+    found, chars, at = [], 0, 0
     for first, end in spans:
-        kept.append(data[at:places[first][0]])
-        at = places[end - 1][1]
-    return b"".join([*kept, data[at:]]).decode("utf-8", "surrogatepass")
+        row = {"first": first, "end": end}
+        for name, place in (("from", places[first][0]), ("to", places[end - 1][1])):
+            chars, at = chars + len(data[at:place].decode("utf-8", "surrogatepass")), place
+            row[name] = chars
+        found.append(row)
+    return found
 
 
 def hit_words() -> F.Column:
@@ -208,11 +222,10 @@ def remove_passages(found: DataFrame, text_col: str = "text", max_share: float =
     columns = [c for c in found.columns if c not in ("n_words", "passages", "found_items")]
     kept = found.where((F.size("passages") == 0) | (hit_words() < max_share * F.col("n_words")))
     long = F.filter("passages", lambda s: s["end"] - s["first"] > max_words)
-    kept = kept.withColumn("passages", long)
 
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([without_spans(t, [(s["first"], s["end"]) for s in found])
-                          if found is not None and len(found) else t for t, found in zip(texts, spans)])
+    def without(text: Column, span: Column) -> Column:
+        return F.concat(F.substring(text, F.lit(1), span["from"].cast("int")),
+                        F.substring(text, (span["to"] + 1).cast("int"), F.char_length(text)))
 
-    return kept.withColumn(text_col, cut(text_col, "passages")).select(columns)
+    # From the last passage to the first, so that the places of those to come stay right.
+    return kept.withColumn(text_col, F.aggregate(F.reverse(long), F.col(text_col), without)).select(columns)

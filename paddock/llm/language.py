@@ -98,17 +98,15 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], text_col:
     hold no letter, which get the language ``und``.  Only the text decides.  Columns of
     ``docs`` with one of the three names are replaced.  No rows give no rows.
     """
-    made = {"lang_pred": "string", "score": "double", "lang_rejected": "boolean"}
-    kept = docs.drop(*made)
+    made = "lang_pred string, score double, lang_rejected boolean"
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf(made)
+    def languages(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = LanguageModel(dictionaries)
-        for batch in batches:
-            found = [model.predict(t) for t in batch[text_col]]
-            batch["lang_pred"] = [lang for lang, _ in found]
-            batch["score"] = [score for _, score in found]
-            batch["lang_rejected"] = [lang == UNKNOWN or score < min_margin for lang, score in found]
-            yield batch
-
-    schema = kept.withColumns({name: F.lit(None).cast(kind) for name, kind in made.items()}).schema
-    return kept.mapInPandas(run, schema)
+        for texts in batches:
+            found = [model.predict(t) for t in texts]
+            yield pd.DataFrame({"lang_pred": [lang for lang, _ in found], "score": [score for _, score in found],
+                                "lang_rejected": [lang == UNKNOWN or score < min_margin for lang, score in found]})
+
+    # Only texts go to Python and only the three values come back.
+    return docs.drop("lang_pred", "score", "lang_rejected").select("*", F.inline(F.array(languages(text_col))))

@@ -25,7 +25,6 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from paddock.llm.storage import saved, split_by_id
 
@@ -145,13 +144,13 @@ def repeated_segments(docs: DataFrame, length: int, windows: tuple[int, ...] = (
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   length: int = 400) -> DataFrame:
+                   length: int = 400, as_text: bool = False) -> DataFrame:
     """Cut every byte covered by a ``length``-byte string that also starts anywhere else.
 
     Texts are UTF-8 bytes; matches never cross documents, may overlap, may lie in one document, and
     are judged on the input.  Returns ``doc_id``, ``n_bytes``, ``spans`` (the removed runs as an
     array of ``first``, ``end``) and ``kept`` (the remaining bytes, as BINARY, since a run may end
-    inside a character).  Null and empty texts have no bytes.  Ids must be unique and not null, as
+    inside a character).  With ``as_text``, ``kept`` is text without characters that lost some of their bytes.  Null and empty texts have no bytes.  Ids must be unique and not null, as
     they say which text a run belongs to; other columns are ignored; no rows give no rows.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
@@ -168,18 +167,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 runs = () if found is None else found
                 rows.append((len(data), *_without(data, [(r["first"], r["last"] + length) for r in runs])))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_bytes": [r[0] for r in rows],
-                                "spans": [r[2] for r in rows], "kept": [r[1] for r in rows]})
+                                "spans": [r[2] for r in rows], "kept": [r[1].decode("utf-8", "ignore") if as_text else r[1] for r in rows]})
 
     kind = docs.schema[id_col].dataType.simpleString()
-    schema = f"doc_id {kind}, n_bytes bigint, spans array<struct<first:bigint,end:bigint>>, kept binary"
+    schema = f"doc_id {kind}, n_bytes bigint, spans array<struct<first:bigint,end:bigint>>, kept {'string' if as_text else 'binary'}"
     none = F.array().cast("array<struct<first:bigint,end:bigint>>")
     data = F.coalesce(F.encode("text", "UTF-8"), F.lit(b""))
     whole = others.select("doc_id", F.length(data).cast("bigint").alias("n_bytes"), none.alias("spans"),
-                          data.alias("kept"))
+                          (F.coalesce("text", F.lit("")) if as_text else data).alias("kept"))
     return some.join(runs, "doc_id", "left").select("doc_id", "text", "runs").mapInPandas(cut, schema).unionByName(whole)
-
-
-@F.pandas_udf(StringType())
-def readable(kept: pd.Series) -> pd.Series:
-    """The text of remaining bytes, without characters that lost some of their bytes."""
-    return kept.map(lambda data: bytes(data).decode("utf-8", "ignore"))
