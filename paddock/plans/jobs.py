@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.operators import cleaning, diagnostics, feed, report, standings
+from paddock.operators import championship, cleaning, diagnostics, feed, report, standings
 from paddock.plans import pipeline
 from paddock.session import work_folder
 from paddock.sinks import yearly_json
 from paddock.sources import landing
-from paddock.sources.tables import landing_files, raw_feed, raw_races, raw_results, stream_path
+from paddock.sources.tables import landing_files, raw_entries, raw_feed, raw_races, raw_results, stream_path
 from paddock.streaming import feed as feed_stream
 from paddock.streaming import landing as landing_stream
 
@@ -244,6 +244,33 @@ def yearly_report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.yearly_report_summary(split_by_year(spark, data_dir))
 
 
+# --- championships and careers ----------------------------------------------
+
+def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points and place of every driver and team per season."""
+    return championship.season_standings(clean_races(spark, data_dir), raw_entries(spark, data_dir))
+
+
+def championship_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's points after every race they entered, and the gap to the leader."""
+    return championship.championship_progress(clean_races(spark, data_dir), raw_entries(spark, data_dir))
+
+
+def teammate_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season, team and driver: how often they finished ahead of all teammates."""
+    return championship.teammate_comparison(*_clean(spark, data_dir), raw_entries(spark, data_dir))
+
+
+def winning_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each winning driver's longest run of races won."""
+    return championship.winning_streaks(*_clean(spark, data_dir))
+
+
+def lap_record_progression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every race that beat its event's lap record, and who did it."""
+    return championship.lap_record_progression(*_clean(spark, data_dir, "milliseconds"))
+
+
 # --- live feed, batch view --------------------------------------------------
 
 def _passing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators.cleaning import clean_races, clean_results
-from paddock.operators.report import race_report
+from paddock.operators.report import PUBLISHED_KEYS, race_report
 from paddock.sinks import yearly_json
-from paddock.sources import landing
+from paddock.sources import exports, landing
 
 MANIFEST = "ingested"
 
@@ -103,6 +103,18 @@ def csv_to_yearly_json(files: DataFrame, out_dir: str, rejected_dir: str,
         checked.unpersist()
 
 
+def csv_exports_to_yearly_json(spark: SparkSession, races_path: str, results_path: str, out_dir: str,
+                               style: str = "observed", keys: dict[str, str] = PUBLISHED_KEYS) -> list[int]:
+    """The whole job from two CSV exports of any size; returns the years written.
+
+    An export that breaks its contract stops the job before any yearly file is written.  Only the
+    files of years in the report are replaced.  ``keys`` names the published fields.
+    """
+    races = clean_races(exports.read_export(spark, races_path, "races"))
+    results = clean_results(exports.read_export(spark, results_path, "results"), style)
+    return yearly_json.write_yearly_json(race_report(races, results, style), out_dir, keys)
+
+
 def changed_years(report: DataFrame, out_dir: str) -> DataFrame:
     """Years whose published file differs from what ``report`` would write.
 

@@ -39,6 +39,13 @@ def raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def raw_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw points sheets: one row per driver entered in a race, all text but the entry id."""
+    return read_table(spark, data_dir, "entries").select(
+        "entry_id", "raceId", "driverId", "constructorId", "points"
+    )
+
+
 def landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV files dropped in the landing folder, one row per file with its text."""
     return read_table(spark, data_dir, "landing_files").select(
