@@ -81,7 +81,7 @@ def count_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 
 def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every paragraph of at least 20 words that occurs again, with its cluster."""
+    """Every paragraph that occurs again, with its cluster."""
     return paragraphs.repeated_paragraphs(documents(spark, data_dir))
 
 

@@ -1,8 +1,8 @@
 """Paragraphs that repeat, exactly or nearly, across a corpus.
 
-MinHash signatures of each paragraph's word shingles are cut into bands; paragraphs that agree
-in a band are candidates, their exact Jaccard similarity decides, and linked paragraphs form
-clusters, of which one occurrence stays.
+Paragraphs of any length that have the same words are counted by a hash of them.  For near copies, MinHash signatures of each longer paragraph's word shingles are cut into bands; paragraphs that agree in a
+band are candidates, their exact Jaccard similarity decides, and linked paragraphs form clusters.
+Of each cluster, one occurrence stays.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ def shingle_hashes(words: list[bytes], shingle: int) -> list[int]:
     return [digest(text[a:b]) for a, b in zip(first.tolist(), last.tolist())]
 
 
-def long_paragraphs(text: str | None, min_words: int) -> list[tuple[int, int, int, list[bytes]]]:
+def split_paragraphs(text: str | None, min_words: int = 1) -> list[tuple[int, int, int, list[bytes]]]:
     """Number, first character, end and lower-cased words of the paragraphs of at least ``min_words``."""
     found, at = [], 0
     for n, part in enumerate((text or "").split("\n")):
@@ -121,9 +121,10 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                         shingle: int = 5, least_similarity: float = 0.8, bands: int = 10, rows: int = 4) -> DataFrame:
     """One row for every paragraph that occurs again, word for word or nearly.
 
-    Paragraphs are lines of at least ``min_words`` words; case and white space don't matter.  Two are
-    near copies if their sets of word shingles have a Jaccard similarity of ``least_similarity``.  With
-    10 bands of 4 rows, a pair at 0.8 becomes a candidate with 99.5 % probability, closer ones more.
+    Paragraphs are lines with any word; case and white space don't matter.  Two of at least
+    ``min_words`` words are also near copies if their sets of word shingles have a Jaccard similarity of
+    ``least_similarity``; shorter ones repeat only word for word.  With 10 bands of 4 rows, a pair at
+    0.8 becomes a candidate with 99.5 % probability, closer ones more.
 
     Returns ``doc_id``, ``paragraph`` (its line, from 0), ``first`` and ``end`` (characters), ``cluster``
     and ``removed``: false for the cluster's first occurrence by ``doc_id`` and line, true for the
@@ -137,11 +138,11 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         for batch in batches:
             found = []
             for name, text in zip(batch["doc_id"], batch["text"]):
-                parts = long_paragraphs(text, min_words)
-                if parts:
-                    keys = [xxhash.xxh3_64_intdigest(b" ".join(p[3])) for p in parts]
-                    hashes = band_hashes([shingle_hashes(p[3], shingle) for p in parts], bands, rows)
-                    found += [(name, *p[:3], key, row) for p, key, row in zip(parts, keys, hashes.view("i8"))]
+                parts = split_paragraphs(text)
+                long = [shingle_hashes(p[3], shingle) for p in parts if len(p[3]) >= min_words]
+                hashes = iter(band_hashes(long, bands, rows).view("i8") if long else ())
+                found += [(name, *p[:3], xxhash.xxh3_64_intdigest(b" ".join(p[3])),
+                           next(hashes) if len(p[3]) >= min_words else None) for p in parts]
             if found:
                 table = pd.DataFrame(found, columns=["doc_id", "paragraph", "first", "end", "key", "bands"])
                 table["key"] = table["key"].to_numpy("u8").view("i8")
@@ -160,7 +161,7 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             found = {}
             for text, keys in zip(batch["text"], batch["keys"]):
                 wanted = set(keys)
-                for *_, words in long_paragraphs(text, min_words):
+                for *_, words in split_paragraphs(text, min_words):
                     key = xxhash.xxh3_64_intdigest(b" ".join(words))
                     key -= (key >> 63) << 64
                     if key in wanted and key not in found:
@@ -176,10 +177,14 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                  .mapInPandas(shingles, "key bigint, shingles array<bigint>").dropDuplicates(["key"]), "shingles")
     clusters = connected_components(similar_links(members, sets, least_similarity))
 
-    named = (paragraphs.drop("bands").join(clusters.withColumnRenamed("node", "key"), "key", "left")
-             .withColumn("cluster", F.coalesce("component", "key")))
+    # Only paragraphs that occur again are gathered by cluster.  Both sides of each join are stored, so
+    # that Spark can split a very common paragraph.
+    names = saved(paragraphs.groupBy("key").agg(F.count("*").alias("copies"))
+                  .join(clusters.withColumnRenamed("node", "key"), "key", "left")
+                  .where("copies > 1 or component is not null")
+                  .select("key", F.coalesce("component", "key").alias("cluster")), "repeated-keys")
+    again = saved(paragraphs.drop("bands").join(names, "key").drop("key"), "repeated-paragraphs")
     place = F.struct("doc_id", "paragraph")
-    again = (named.groupBy("cluster").agg(F.count("*").alias("copies"), F.min(place).alias("kept"))
-             .where("copies > 1").select("cluster", "kept"))
-    return (named.join(again, "cluster")
+    kept = saved(again.groupBy("cluster").agg(F.min(place).alias("kept")), "kept-paragraphs")
+    return (again.join(kept, "cluster")
             .select("doc_id", "paragraph", "first", "end", "cluster", (place != F.col("kept")).alias("removed")))

@@ -264,6 +264,8 @@ def test_repeated_paragraphs_match_comparing_all_pairs(spark):
             words = line.split()
             if len(words) >= 20:
                 kept.append(((n, k), {tuple(words[i:i + 5]) for i in range(len(words) - 4)}))
+            elif words:
+                kept.append(((n, k), {tuple(words)}))
     group = {place: {place} for place, _ in kept}
     for i, (a, one) in enumerate(kept):
         for b, other in kept[:i]:
@@ -276,6 +278,14 @@ def test_repeated_paragraphs_match_comparing_all_pairs(spark):
     assert all(texts[r["doc_id"]][r["first"]:r["end"]] == texts[r["doc_id"]].split("\n")[r["paragraph"]] for r in rows)
 
 
+def test_short_paragraphs_repeat_word_for_word(spark):
+    texts = ["All rights reserved.\nfirst", "second\n\nall  rights reserved.", "all rights\n \nthird", "x\nx", None]
+    rows = paragraphs.repeated_paragraphs(table(spark, texts)).collect()
+    assert {(r["doc_id"], r["paragraph"], r["removed"]) for r in rows} == \
+        {(0, 0, False), (1, 2, True), (3, 0, False), (3, 1, True)}
+    assert len(rows) == 4 and len({r["cluster"] for r in rows}) == 2
+
+
 def test_languages_are_told_apart_on_held_out_documents(spark):
     folder = os.environ["TEST_DATA_DIR"]
     docs = spark.read.parquet(f"{folder}/sf0.01/documents.parquet")
