@@ -81,8 +81,10 @@ def count_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 
 def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every paragraph that occurs again, with its cluster."""
-    return paragraphs.repeated_paragraphs(documents(spark, data_dir))
+    """Every line (``whole_line``) and every passage of 20 words that occurs again, with its cluster."""
+    docs = documents(spark, data_dir)
+    lines = paragraphs.repeated_paragraphs(docs).withColumn("whole_line", F.lit(True))
+    return lines.unionByName(paragraphs.repeated_passages(docs).withColumn("whole_line", F.lit(False)))
 
 
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

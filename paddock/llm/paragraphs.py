@@ -3,6 +3,9 @@
 Paragraphs of any length that have the same words are counted by a hash of them.  For near copies, MinHash signatures of each longer paragraph's word shingles are cut into bands; paragraphs that agree in a
 band are candidates, their exact Jaccard similarity decides, and linked paragraphs form clusters.
 Of each cluster, one occurrence stays.
+
+Passages that repeat inside different paragraphs, or with their line breaks moved, are found apart from
+lines: the words themselves decide where passages start, so equal text is cut in equal places.
 """
 
 from __future__ import annotations
@@ -46,6 +49,43 @@ def split_paragraphs(text: str | None, min_words: int = 1) -> list[tuple[int, in
     return found
 
 
+def passages(text: str | None, length: int, window: int) -> tuple[np.ndarray, ...]:
+    """Line, first character, end and hash of passages of ``length`` words, wherever lines end.
+
+    Of any ``window`` successive words that can start a passage, the one with the least hash of three
+    words does, the leftmost if several tie.  So two texts that share ``length + window - 1`` words in
+    a row share a passage there.  Of equal passages that overlap, only the first is taken.
+    """
+    data = (text or "").encode("utf-8", "surrogatepass")
+    words = data.translate(_LOWER).split()
+    if len(words) < length:
+        return (np.empty(0, np.int64),) * 4
+    each = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    factors = np.random.default_rng(_SEED).integers(0, 2**63, length, np.uint64) * np.uint64(2) + np.uint64(1)
+    n = len(words) - length + 1
+    order = sum(each[k:k + n] * factors[k] for k in range(min(3, length)))
+    order ^= order >> np.uint64(32)
+    least = np.lib.stride_tricks.sliding_window_view(order, min(window, n)).argmin(1)
+    starts = np.unique(least + np.arange(len(least)))
+    keys = (each[starts[:, None] + np.arange(length)] * factors).sum(1, dtype=np.uint64).view(np.int64)
+    if len(np.unique(keys)) < len(keys):
+        free, taken = {}, []
+        for k, (start, key) in enumerate(zip(starts.tolist(), keys.tolist())):
+            if start >= free.get(key, 0):
+                free[key] = start + length
+                taken.append(k)
+        starts, keys = starts[taken], keys[taken]
+    units = np.frombuffer(data, np.uint8)
+    filled = np.concatenate(([False], ~((units == 32) | ((units >= 9) & (units <= 13))), [False]))
+    borders = np.flatnonzero(filled[1:] != filled[:-1])
+    first, end = borders[::2][starts], borders[1::2][starts + length - 1]
+    lines = np.searchsorted(np.flatnonzero(units == 10), first)
+    if len(data) > len(text):
+        characters = np.concatenate(([0], np.cumsum((units & 0xC0) != 0x80)))
+        first, end = characters[first], characters[end]
+    return lines, first, end, keys
+
+
 def band_hashes(shingles: list[list[int]], bands: int, rows: int) -> np.ndarray:
     """The MinHash bands of each list of shingle hashes: one row for each list."""
     factors = np.random.default_rng(_SEED).integers(0, 2**63, (bands * rows, 1), np.uint64) * np.uint64(2) + np.uint64(1)
@@ -117,6 +157,43 @@ def similar_links(members: DataFrame, sets: DataFrame, least_similarity: float)
             .groupBy("task").applyInPandas(run, "a bigint, b bigint"))
 
 
+def _clustered(parts: DataFrame, names: DataFrame) -> DataFrame:
+    """The parts whose ``key`` has a ``cluster`` in ``names``, all but each cluster's first to be removed."""
+    # Both sides of each join are stored, so that Spark can split a very common key.
+    again = saved(parts.join(names, "key").select("doc_id", "paragraph", "first", "end", "cluster"), "repeated-parts")
+    place = F.struct("doc_id", "first")
+    kept = saved(again.groupBy("cluster").agg(F.min(place).alias("kept")), "kept-parts")
+    return (again.join(kept, "cluster")
+            .select("doc_id", "paragraph", "first", "end", "cluster", (place != F.col("kept")).alias("removed")))
+
+
+def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 20,
+                      window: int = 20) -> DataFrame:
+    """One row for every passage of ``length`` words that occurs again, inside lines or across their ends.
+
+    Case and white space don't matter.  Passages start where :func:`passages` says and may overlap.
+    Wherever ``length + window - 1`` words in a row occur again, at least one passage in them is found;
+    up to ``window - 1`` words at either end of a repeat can lie outside its passages, and ``length - 1``
+    more where a text repeats itself without a break.
+
+    Returns the columns of :func:`repeated_paragraphs`; ``paragraph`` is the line in which a passage starts.
+    """
+    kind = docs.schema[id_col].dataType.simpleString()
+
+    def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [passages(text, length, window) for text in batch["text"]]
+            columns = [np.concatenate(x) for x in zip(*found)] if found else [[]] * 4
+            names = batch["doc_id"].repeat([len(x[0]) for x in found]).reset_index(drop=True)
+            yield pd.DataFrame({"doc_id": names, **dict(zip(("paragraph", "first", "end", "key"), columns))})
+
+    parts = saved(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+                  .mapInPandas(places, f"doc_id {kind}, paragraph int, first int, end int, key bigint"), "passages")
+    names = saved(parts.groupBy("key").count().where("count > 1").select("key", F.col("key").alias("cluster")),
+                  "repeated-keys")
+    return _clustered(parts, names)
+
+
 def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 20,
                         shingle: int = 5, least_similarity: float = 0.8, bands: int = 10, rows: int = 4) -> DataFrame:
     """One row for every paragraph that occurs again, word for word or nearly.
@@ -169,22 +246,16 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             yield pd.DataFrame({"key": list(found), "shingles": list(found.values())})
 
     # One document for each candidate paragraph is read again for its shingles.
-    wanted = saved(paragraphs.join(members.select("key").distinct(), "key", "left_semi")
-                   .groupBy("key").agg(F.min("doc_id").alias("doc_id"))
+    counts = saved(paragraphs.groupBy("key").agg(F.count("*").alias("copies"), F.min("doc_id").alias("doc_id")),
+                   "paragraph-counts")
+    wanted = saved(counts.join(members.select("key").distinct(), "key", "left_semi")
                    .groupBy("doc_id").agg(F.collect_list("key").alias("keys")), "candidates")
     some, _ = split_by_id(texts, wanted, "doc_id")
     sets = saved(some.join(wanted, "doc_id").select("text", "keys")
                  .mapInPandas(shingles, "key bigint, shingles array<bigint>").dropDuplicates(["key"]), "shingles")
     clusters = connected_components(similar_links(members, sets, least_similarity))
 
-    # Only paragraphs that occur again are gathered by cluster.  Both sides of each join are stored, so
-    # that Spark can split a very common paragraph.
-    names = saved(paragraphs.groupBy("key").agg(F.count("*").alias("copies"))
-                  .join(clusters.withColumnRenamed("node", "key"), "key", "left")
+    names = saved(counts.join(clusters.withColumnRenamed("node", "key"), "key", "left")
                   .where("copies > 1 or component is not null")
                   .select("key", F.coalesce("component", "key").alias("cluster")), "repeated-keys")
-    again = saved(paragraphs.drop("bands").join(names, "key").drop("key"), "repeated-paragraphs")
-    place = F.struct("doc_id", "paragraph")
-    kept = saved(again.groupBy("cluster").agg(F.min(place).alias("kept")), "kept-paragraphs")
-    return (again.join(kept, "cluster")
-            .select("doc_id", "paragraph", "first", "end", "cluster", (place != F.col("kept")).alias("removed")))
+    return _clustered(paragraphs, names)

@@ -286,6 +286,26 @@ def test_short_paragraphs_repeat_word_for_word(spark):
     assert len(rows) == 4 and len({r["cluster"] for r in rows}) == 2
 
 
+def test_passages_repeat_across_line_ends(spark):
+    rng = random.Random(8)
+    fresh = lambda n: [f"é{rng.getrandbits(40)}" for _ in range(n)]
+    shared = [fresh(39) for _ in range(20)]
+    texts = [None, "", "- " * 90]
+    for words in shared * 2:
+        parts = [fresh(rng.randrange(50)), words, fresh(rng.randrange(50))]
+        texts.append("".join(w + rng.choice([" ", "  ", "\n"]) for part in parts for w in part))
+    rows = paragraphs.repeated_passages(table(spark, texts)).collect()
+    found = defaultdict(set)
+    for r in rows:
+        text = texts[r["doc_id"]]
+        assert r["paragraph"] == text[:r["first"]].count("\n")
+        found[r["cluster"]].add((r["doc_id"], tuple(text[r["first"]:r["end"]].split()), r["removed"]))
+    assert all(len({words for _, words, _ in group}) == 1 for group in found.values())
+    assert {(d, gone) for group in found.values() for d, words, gone in group if words[0] != "-"} == \
+        {(d, d >= 23) for d in range(3, 43)}
+    assert sorted(r["first"] for r in rows if r["doc_id"] == 2) == [0, 40, 80]
+
+
 def test_languages_are_told_apart_on_held_out_documents(spark):
     folder = os.environ["TEST_DATA_DIR"]
     docs = spark.read.parquet(f"{folder}/sf0.01/documents.parquet")
