@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from paddock.llm import (chat, decontamination, language, packing, paragraphs, sharding, simhash, sketches,
                          substrings, token_counts)
+from paddock.llm.storage import saved
 from paddock.sources.tables import read_table
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -34,11 +35,18 @@ def identify_language(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents packed into sequences of 8,192 bytes, without two of one source or text in any."""
-    return pack(documents(spark, data_dir))
+    """Documents packed into sequences of 8,192 bytes, without two of one source or two near copies in any."""
+    docs = documents(spark, data_dir)
+    # Fingerprints within a few bits miss most edited copies; word shingles, three at a time, tell them.
+    copies = paragraphs.repeated_paragraphs(docs, min_words=1, shingle=3, split=paragraphs.whole_text)
+    groups = copies.groupBy("doc_id").agg(F.min("cluster").alias("cluster"))
+    named = docs.select("doc_id", "source", F.octet_length("text").alias("size"), F.xxhash64("text").alias("own"))
+    named = saved(named.join(groups, "doc_id", "left"), "documents-to-pack")
+    return packing.pack(named, F.col("size"), cluster=F.coalesce("cluster", "own"))
 
 
 def pack(docs: DataFrame) -> DataFrame:
+    """Documents packed likewise, but only equal texts are kept apart: for documents without near copies."""
     return packing.pack(docs, F.octet_length("text"), cluster=F.xxhash64("text"))
 
 

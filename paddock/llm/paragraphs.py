@@ -10,7 +10,7 @@ lines: the words themselves decide where passages start, so equal text is cut in
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -49,6 +49,12 @@ def split_paragraphs(text: str | None, min_words: int = 1) -> list[tuple[int, in
     return found
 
 
+def whole_text(text: str | None, min_words: int = 1) -> list[tuple[int, int, int, list[bytes]]]:
+    """The text as one paragraph, in the form of :func:`split_paragraphs`."""
+    words = (text or "").encode("utf-8", "surrogatepass").translate(_LOWER).split()
+    return [(0, 0, len(text), words)] if len(words) >= max(1, min_words) else []
+
+
 def passages(text: str | None, length: int, window: int) -> tuple[np.ndarray, ...]:
     """Line, first character, end and hash of passages of ``length`` words, wherever lines end.
 
@@ -195,13 +201,15 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 
 def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 20,
-                        shingle: int = 5, least_similarity: float = 0.8, bands: int = 10, rows: int = 4) -> DataFrame:
+                        shingle: int = 5, least_similarity: float = 0.8, bands: int = 10, rows: int = 4,
+                        split: Callable[..., list] = split_paragraphs) -> DataFrame:
     """One row for every paragraph that occurs again, word for word or nearly.
 
     Paragraphs are lines with any word; case and white space don't matter.  Two of at least
     ``min_words`` words are also near copies if their sets of word shingles have a Jaccard similarity of
     ``least_similarity``; shorter ones repeat only word for word.  With 10 bands of 4 rows, a pair at
-    0.8 becomes a candidate with 99.5 % probability, closer ones more.
+    0.8 becomes a candidate with 99.5 % probability, closer ones more.  With ``split=whole_text``, whole
+    texts are compared instead of lines.
 
     Returns ``doc_id``, ``paragraph`` (its line, from 0), ``first`` and ``end`` (characters), ``cluster``
     and ``removed``: false for the cluster's first occurrence by ``doc_id`` and line, true for the
@@ -215,7 +223,7 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         for batch in batches:
             found = []
             for name, text in zip(batch["doc_id"], batch["text"]):
-                parts = split_paragraphs(text)
+                parts = split(text)
                 long = [shingle_hashes(p[3], shingle) for p in parts if len(p[3]) >= min_words]
                 hashes = iter(band_hashes(long, bands, rows).view("i8") if long else ())
                 found += [(name, *p[:3], xxhash.xxh3_64_intdigest(b" ".join(p[3])),
@@ -238,7 +246,7 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             found = {}
             for text, keys in zip(batch["text"], batch["keys"]):
                 wanted = set(keys)
-                for *_, words in split_paragraphs(text, min_words):
+                for *_, words in split(text, min_words):
                     key = xxhash.xxh3_64_intdigest(b" ".join(words))
                     key -= (key >> 63) << 64
                     if key in wanted and key not in found:

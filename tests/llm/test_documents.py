@@ -12,7 +12,7 @@ import sentencepiece
 import xxhash
 from pyspark.sql import functions as F
 
-from paddock.llm import (decontamination, language, packing, paragraphs, sharding, simhash, sketches, substrings,
+from paddock.llm import (decontamination, jobs, language, packing, paragraphs, sharding, simhash, sketches, substrings,
                          token_counts)
 from paddock.llm.components import connected_components
 
@@ -144,6 +144,18 @@ def test_packing_keeps_every_byte_and_no_conflicts(spark):
     assert packing.pack(docs.limit(0), F.octet_length("text")).count() == 0
 
 
+def test_near_copies_are_packed_apart(spark, scratch):
+    rng = random.Random(4)
+    rows = []
+    for n in range(30):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(80)]
+        rows += [(2 * n, " ".join(words), "en", f"a{n}", 0), (2 * n + 1, "\n".join([*words[:-1], "end"]), "en", f"b{n}", 0)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long") \
+        .write.parquet(f"{scratch}/documents.parquet")
+    held = {r["doc_id"]: r["sequence"] for r in jobs.pack_documents(spark, scratch).collect()}
+    assert len(held) == 60 and all(held[2 * n] != held[2 * n + 1] for n in range(30))
+
+
 def test_best_fit_takes_the_tightest_compatible_bin():
     lengths, sources = [7, 6, 3, 3, 4], [0, 1, 0, 2, 3]
     placed = packing.best_fit(lengths, sources, [0, 1, 2, 3, 4], 10)
