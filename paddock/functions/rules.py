@@ -23,21 +23,23 @@ NULL_TOKENS = (
 # A plain decimal number: optional sign, digits with an optional fraction,
 # optional exponent.  Type suffixes such as "1d" or "1f", which Spark's own
 # cast accepts, and words such as "inf" or "NaN" do not match.
-_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-_HAS_EXPONENT = r"[eE]"
-# Up to 18 digits with an optional sign: always inside the 64-bit range, so a
-# plain cast reads it exactly (the common case, checked first).
-_SHORT_INTEGER = r"^[+-]?\d{1,18}$"
+_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+# The same numbers in three kinds: with digits before the point (the first group, white space
+# around the number allowed), with none, with an exponent.
+_WHOLE_PART = r"^[ \t\n\x0b\f\r]*([+-]?\d+)(\.\d*)?[ \t\n\x0b\f\r]*\z"
+_FRACTION_ONLY = r"^[+-]?\.\d+\z"
+_SCIENTIFIC = r"^[+-]?(\d+\.?\d*|\.\d+)[eE][+-]?\d+\z"
 # White space trimmed from both ends: space, tab, line feed, vertical tab,
 # form feed and carriage return.
 _EDGE_SPACE = " \t\n\x0b\f\r"
 
 # Clock times: 24-hour H:mm[:ss[.ffffff]][Z] and 12-hour h:mm[:ss] AM|PM.
-_CLOCK_24 = r"^(\d{1,2}):(\d{2})(?::(\d{2})(?:\.\d{1,6})?)?Z?\z"
-_CLOCK_12 = r"^(\d{1,2}):(\d{2})(?::(\d{2}))? (AM|PM)\z"
+_CLOCK_24 = r"^([01]?\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,6})?)?Z?\z"
+_CLOCK_12 = r"^(0?[1-9]|1[0-2]):[0-5]\d(:[0-5]\d)? (AM|PM)\z"
 
-# A lap duration m:ss.f with one to three fraction digits.
+# A lap duration m:ss.f with one to three fraction digits, and the same below 24 minutes.
 _LAP = r"^(\d{1,2}):([0-5]\d)\.(\d{1,3})\z"
+_SHORT_LAP = r"^([01]?\d|2[0-3]):[0-5]\d\.\d{1,3}\z"
 
 # A calendar date written year-month-day with a four-digit year.
 _DATE = r"^\d{4}-\d{1,2}-\d{1,2}\z"
@@ -65,18 +67,13 @@ def integer_rule(c: Column | str) -> Column:
     a wide decimal.  Null, empty, junk, ``inf``, ``NaN`` and values outside the
     64-bit range give null.
     """
-    t = _trimmed(_col(c))
-    sign_digits = F.regexp_extract(t, r"^([+-]?)(\d*)", 0)
-    plain = F.when(
-        F.regexp_extract(t, r"^[+-]?(\d*)", 1) == "", F.lit(0).cast("long")
-    ).otherwise(sign_digits.try_cast("long"))
-    scientific = t.try_cast("decimal(38,18)").try_cast("long")
-    return (
-        F.when(t.rlike(_SHORT_INTEGER), t.cast("long"))
-        .when(~t.rlike(_DECIMAL), F.lit(None).cast("long"))
-        .when(t.rlike(_HAS_EXPONENT), scientific)
-        .otherwise(plain)
-    )
+    c = _col(c)
+    t = _trimmed(c)
+    # One pattern and one cast read nearly all ids; only what they reject meets the other patterns.
+    return F.coalesce(
+        F.regexp_extract(c, _WHOLE_PART, 1).try_cast("long"),
+        F.when(t.rlike(_FRACTION_ONLY), F.lit(0).cast("long"))
+        .when(t.rlike(_SCIENTIFIC), t.try_cast("decimal(38,18)").try_cast("long")))
 
 
 def number_rule(c: Column | str) -> Column:
@@ -106,22 +103,12 @@ def time_rule(c: Column | str) -> Column:
     12 AM being midnight).  Fractions of a second are dropped.
     """
     c = _col(c)
-    h24 = F.regexp_extract(c, _CLOCK_24, 1).try_cast("int")
-    m24 = F.regexp_extract(c, _CLOCK_24, 2).try_cast("int")
-    s24 = F.coalesce(F.regexp_extract(c, _CLOCK_24, 3).try_cast("int"), F.lit(0))
-    h12 = F.regexp_extract(c, _CLOCK_12, 1).try_cast("int")
-    m12 = F.regexp_extract(c, _CLOCK_12, 2).try_cast("int")
-    s12 = F.coalesce(F.regexp_extract(c, _CLOCK_12, 3).try_cast("int"), F.lit(0))
-    pm = F.regexp_extract(c, _CLOCK_12, 4) == "PM"
-    ok24 = c.rlike(_CLOCK_24) & (h24 <= 23) & (m24 <= 59) & (s24 <= 59)
-    ok12 = (
-        c.rlike(_CLOCK_12) & h12.between(1, 12) & (m12 <= 59) & (s12 <= 59)
-    )
-    hour12 = (h12 % 12) + F.when(pm, 12).otherwise(0)
-    return (
-        F.when(ok24, F.format_string("%02d:%02d:%02d", h24, m24, s24))
-        .when(ok12, F.format_string("%02d:%02d:%02d", hour12, m12, s12))
-    )
+    hour = F.substring_index(c, ":", 1)
+    afternoon = F.when(c.endswith("PM"), 12).otherwise(0)
+    hour = (F.when(c.rlike(_CLOCK_24), hour)
+            .when(c.rlike(_CLOCK_12), (hour.try_cast("int") % 12 + afternoon).cast("string")))
+    rest = F.rpad(F.regexp_extract(c, r":(\d\d(:\d\d)?)", 1), 5, ":00")
+    return F.concat(F.lpad(hour, 2, "0"), F.lit(":"), rest)
 
 
 def lap_clock(c: Column | str) -> Column:
@@ -134,13 +121,11 @@ def lap_clock(c: Column | str) -> Column:
     the same width, so text order is lap order.
     """
     c = _col(c)
-    minutes = F.regexp_extract(c, _LAP, 1).try_cast("int")
-    seconds = F.regexp_extract(c, _LAP, 2)
-    millis = F.rpad(F.regexp_extract(c, _LAP, 3), 3, "0").try_cast("int")
-    lap = F.format_string(
-        "%02d:%s:%02d", minutes, seconds, F.floor(millis * 60 / 1000).cast("int")
-    )
-    return F.when(c.rlike(_LAP) & (minutes < 24), lap).otherwise(time_rule(c))
+    after = F.substring_index(c, ":", -1)
+    millis = F.rpad(F.substring(after, 4, 3), 3, "0").try_cast("int")
+    lap = F.concat(F.lpad(F.substring_index(c, ":", 1), 2, "0"), F.lit(":"), F.substring(after, 1, 2), F.lit(":"),
+                   F.lpad(F.floor(millis * 60 / 1000).cast("string"), 2, "0"))
+    return F.when(c.rlike(_SHORT_LAP), lap).otherwise(time_rule(c))
 
 
 def lap_duration(c: Column | str) -> Column:

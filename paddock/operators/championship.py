@@ -55,21 +55,35 @@ def season_standings(clean_races: DataFrame, entries: DataFrame) -> DataFrame:
 def championship_progress(clean_races: DataFrame, entries: DataFrame) -> DataFrame:
     """Each driver's points after every race they entered, and the gap to the season's leader then.
 
-    Races that start at the same moment count together.  The leader is the driver with most points so
-    far, whether or not they entered that race; points are never taken away, so that is the highest
-    total that any driver has reached in the season.
+    Races that start at the same moment count together.  The leader is the driver with most points at
+    that moment, whether or not they entered that race.  Deducted points count from the race whose
+    entry carries them.
     """
     moment = ["season", "race_start"]
     per = (race_points(entries).where(F.col("driverId").isNotNull()).join(race_seasons(clean_races), "raceId")
            .groupBy(*moment, "driverId").agg(F.sum("points").alias("race_points")))
-    own = Window.partitionBy("season", "driverId").orderBy("race_start").rowsBetween(Window.unboundedPreceding, 0)
-    totals = per.withColumn("points_to_date", F.sum("race_points").over(own))
-    so_far = Window.partitionBy("season").orderBy("race_start").rowsBetween(Window.unboundedPreceding, 0)
-    leaders = (totals.groupBy(*moment).agg(F.max("points_to_date").alias("_best"))
-               .select(*moment, F.max("_best").over(so_far).alias("leader_points")))
+    by_start = Window.partitionBy("season").orderBy("race_start")
+    turns = per.select(*moment).distinct().withColumn("turn", F.row_number().over(by_start))
+    driver = Window.partitionBy("season", "driverId")
+    own = driver.orderBy("race_start")
+    totals = per.join(turns, moment).withColumns({
+        "points_to_date": F.sum("race_points").over(own.rowsBetween(Window.unboundedPreceding, 0)),
+        "deducted": F.min("race_points").over(driver) < 0,
+        "next_turn": F.lead("turn").over(own)})
+    # A total that only grows is at most its driver's later ones, so the highest one so far counts.  The
+    # few drivers who lost points have their total of the time repeated for each race until their next.
+    last = turns.groupBy("season").agg(F.max("turn").alias("last_turn"))
+    until = F.coalesce(F.col("next_turn") - 1, F.col("last_turn"))
+    held = totals.join(last, "season").select(
+        "season", "deducted", "points_to_date",
+        F.explode(F.when(F.col("deducted"), F.sequence("turn", until)).otherwise(F.array("turn"))).alias("turn"))
+    best = held.groupBy("season", "turn").agg(F.max(F.when(~F.col("deducted"), F.col("points_to_date"))).alias("_grown"),
+                                              F.max(F.when(F.col("deducted"), F.col("points_to_date"))).alias("_held"))
+    so_far = Window.partitionBy("season").orderBy("turn").rowsBetween(Window.unboundedPreceding, 0)
+    leaders = best.select("season", "turn", F.greatest(F.max("_grown").over(so_far), "_held").alias("leader_points"))
     gap = F.col("leader_points") - F.col("points_to_date")
     points = [F.col(c).cast("double").alias(c) for c in ("race_points", "points_to_date", "leader_points")]
-    return totals.join(leaders, moment).select(*moment, "driverId", *points, gap.cast("double").alias("gap_to_leader"))
+    return totals.join(leaders, ["season", "turn"]).select(*moment, "driverId", *points, gap.cast("double").alias("gap_to_leader"))
 
 
 def teammate_comparison(clean_races: DataFrame, clean_results: DataFrame, entries: DataFrame) -> DataFrame:

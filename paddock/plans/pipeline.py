@@ -48,12 +48,27 @@ def committed(spark: SparkSession, target: str, table: str) -> DataFrame:
     return spark.read.option("basePath", folder).parquet(*[f"{folder}/{run}" for run in _committed_runs(spark, target)])
 
 
-def ingested_files(spark: SparkSession, target: str, but: str | None = None) -> DataFrame:
-    """Every file handled so far, except by run ``but``: its check result and record count."""
-    runs = [f"{target}/{MANIFEST}/{run}" for run in _committed_runs(spark, target) if run != f"run_id={but}"]
+def ingested_files(spark: SparkSession, target: str) -> DataFrame:
+    """Every file handled so far: its check result and record count."""
+    runs = _committed_runs(spark, target)
+    return _manifest(spark, target, runs) if runs else spark.createDataFrame([], _MANIFEST_SCHEMA)
+
+
+def _manifest(spark: SparkSession, target: str, runs: list[str]) -> DataFrame:
+    return spark.read.schema(_MANIFEST_SCHEMA).parquet(*[f"{target}/{MANIFEST}/{run}" for run in runs])
+
+
+def _not_ingested(files: DataFrame, target: str, run_id: str) -> DataFrame:
+    """The files whose path no committed run but ``run_id`` has handled.
+
+    Only paths are compared with the manifest; the texts of files are read for new paths alone.
+    """
+    spark = files.sparkSession
+    runs = [run for run in _committed_runs(spark, target) if run != f"run_id={run_id}"]
     if not runs:
-        return spark.createDataFrame([], _MANIFEST_SCHEMA)
-    return spark.read.schema(_MANIFEST_SCHEMA).parquet(*runs)
+        return files
+    new = files.select("path").join(_manifest(spark, target, runs).select("path"), "path", "left_anti")
+    return files.join(new, "path", "left_semi")
 
 
 def ingest_landed_files(files: DataFrame, target: str, run_id: str | None = None) -> DataFrame:
@@ -66,8 +81,7 @@ def ingest_landed_files(files: DataFrame, target: str, run_id: str | None = None
     """
     spark = files.sparkSession
     run_id = run_id or uuid.uuid4().hex
-    files = files.join(ingested_files(spark, target, but=run_id).select("path"), "path", "left_anti")
-    checked = landing.check_files(files).persist(StorageLevel.MEMORY_AND_DISK)
+    checked = landing.check_files(_not_ingested(files, target, run_id)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for dataset in ("races", "results"):
             (landing.records_of(checked, dataset).write.mode("overwrite")

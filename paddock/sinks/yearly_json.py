@@ -23,10 +23,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.operators.report import PUBLISHED_KEYS, split_by_year
+from paddock.sources.tables import read_written
 
 #: Types of a published record's values, by report column, with the date kept as written.
 _RECORD_TYPES = {"race_name": "STRING", "race_round": "BIGINT", "race_date": "STRING",
                  "race_winning_driverid": "BIGINT", "race_fastest_lap": "STRING"}
+_PARTITIONED_SCHEMA = ("raceId BIGINT, race_name STRING, race_round BIGINT, race_date TIMESTAMP_NTZ, "
+                       "race_winning_driverid BIGINT, race_fastest_lap STRING, year INT")
 _JSON_OPTIONS = {
     "ignoreNullFields": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS",
@@ -115,8 +118,11 @@ def published_years_exist(spark: SparkSession, out_dir: str) -> bool:
 def published_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     """``(year, ordinal, line)`` of every published ``stats_{year}.json`` under ``out_dir``.
 
-    Positions are line numbers: lines are ordered by file split and place in it.
+    Positions are line numbers: lines are ordered by file split and place in it.  A folder without
+    such files, as an empty report leaves it, gives no rows.
     """
+    if not published_years_exist(spark, out_dir):
+        return spark.createDataFrame([], "year INT, ordinal BIGINT, line STRING")
     lines = (spark.read.text(f"{out_dir.rstrip('/')}/stats_*.json")
              .select(F.col("_metadata.file_name").alias("_file"),
                      F.col("_metadata.file_block_start").alias("_block"),
@@ -142,17 +148,17 @@ def write_partitioned_report(report: DataFrame, path: str) -> None:
     """Write the report as a Parquet table partitioned by report year.
 
     Dynamic partition overwrite replaces only the years present in the report
-    and leaves every other year's partition as it was.  Every task writes its
-    own files for the years it holds, so a very large year is written in
-    parallel.
+    and leaves every other year's partition as it was.  Years are gathered before
+    writing, so that a small one is one file, and a very large one is split over
+    several tasks.
     """
-    (split_by_year(report).sortWithinPartitions("year").write
+    (split_by_year(report).hint("rebalance", F.col("year")).write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year").parquet(path))
 
 
 def read_partitioned_report(spark: SparkSession, path: str) -> DataFrame:
     """Read the year-partitioned report back, columns as in :func:`split_by_year`."""
-    return spark.read.parquet(path).select(
-        F.col("year").cast("int"), "raceId", "race_name", "race_round", "race_date",
+    return read_written(spark, path, _PARTITIONED_SCHEMA).select(
+        "year", "raceId", "race_name", "race_round", "race_date",
         "race_winning_driverid", "race_fastest_lap")

@@ -14,6 +14,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether the file or folder ``path`` is there, on any file system that Spark reads."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read the Parquet table that a job writes at ``path``; no rows if it had none to write yet."""
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def stream_path(data_dir: str, name: str) -> str:
     """Where a stream finds table ``name``, stored as one file or as a folder of files.
 

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from paddock.operators.cleaning import clean_results_columns, result_rejection_reason
 from paddock.operators.feed import FEED_META, RESULT_VALUES
 from paddock.operators.report import compose_timestamp, race_report
+from paddock.sources.tables import exists, read_written
 
 BATCH = "micro_batch"
 
@@ -88,21 +89,19 @@ def current_values_stream(deliveries: DataFrame, style: str = "observed") -> Dat
 
 
 DEFAULT_BUCKETS = 64
-#: Given when reading, since a first write that died leaves a folder without any data file.
-_BY_RESULT_SCHEMA = ("resultId BIGINT, raceId BIGINT, driverId BIGINT, position DOUBLE, fastestLapTime STRING, "
-                     f"delivery_id BIGINT, rbucket INT, {BATCH} BIGINT")
+# Schemas are given when reading, since a first write that died leaves a folder without any data file.
+_RESULT_FIELDS = "resultId BIGINT, raceId BIGINT, driverId BIGINT, position DOUBLE, fastestLapTime STRING"
+_BY_RESULT_SCHEMA = f"{_RESULT_FIELDS}, delivery_id BIGINT, rbucket INT, {BATCH} BIGINT"
+_BY_RACE_SCHEMA = f"{_RESULT_FIELDS}, live BOOLEAN, cbucket INT, {BATCH} BIGINT"
+_TOUCHED_SCHEMA = f"raceId BIGINT, cbucket INT, {BATCH} BIGINT"
+_REPORT_SCHEMA = ("raceId BIGINT, race_name STRING, race_round BIGINT, race_date TIMESTAMP_NTZ, "
+                  f"race_winning_driverid BIGINT, race_fastest_lap STRING, cbucket INT, {BATCH} BIGINT")
 
 
 def _bucket(col: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _write_parts(df: DataFrame, path: str, *parts: str) -> None:
     """Replace exactly the partitions ``df`` holds; a replayed micro-batch overwrites itself.
 
@@ -141,7 +140,7 @@ def start_report_stream(deliveries: DataFrame, clean_races: DataFrame, state_dir
     spark = clean_races.sparkSession
     races_path = f"{state_dir}/races"
     # A calendar without the success mark was left by a start that died while writing it.
-    if not _exists(spark, f"{races_path}/_SUCCESS"):
+    if not exists(spark, f"{races_path}/_SUCCESS"):
         (compose_timestamp(clean_races).withColumn("cbucket", _bucket("raceId", buckets))
          .repartition("cbucket").write.mode("overwrite").partitionBy("cbucket").parquet(races_path))
 
@@ -150,15 +149,14 @@ def start_report_stream(deliveries: DataFrame, clean_races: DataFrame, state_dir
         changed = (changed.select(*RESULT_VALUES, "delivery_id")
                    .persist(StorageLevel.MEMORY_AND_DISK))
         try:
+            if changed.isEmpty():  # only replays or rejected records: nothing changes
+                return
             by_result = f"{state_dir}/by_result"
-            before = spark.createDataFrame([], "resultId BIGINT, old_raceId BIGINT")
-            if _exists(spark, by_result):
-                rbuckets = _buckets_of(changed.select(_bucket("resultId", buckets).alias("b")), "b")
-                earlier = (spark.read.schema(_BY_RESULT_SCHEMA).parquet(by_result)
-                           .where(F.col("rbucket").isin(rbuckets) & (F.col(BATCH) < batch_id))
-                           .join(changed.select("resultId"), "resultId", "left_semi"))
-                before = _latest_rows(earlier, ["resultId"]).select(
-                    "resultId", F.col("raceId").alias("old_raceId"))
+            rbuckets = _buckets_of(changed.select(_bucket("resultId", buckets).alias("b")), "b")
+            earlier = (read_written(spark, by_result, _BY_RESULT_SCHEMA)
+                       .where(F.col("rbucket").isin(rbuckets) & (F.col(BATCH) < batch_id))
+                       .join(changed.select("resultId"), "resultId", "left_semi"))
+            before = _latest_rows(earlier, ["resultId"]).select("resultId", F.col("raceId").alias("old_raceId"))
             _write_parts(changed.withColumns({"rbucket": _bucket("resultId", buckets),
                                               BATCH: batch}),
                          by_result, "rbucket", BATCH)
@@ -171,11 +169,11 @@ def start_report_stream(deliveries: DataFrame, clean_races: DataFrame, state_dir
             by_race = f"{state_dir}/by_race"
             _write_parts(log.withColumns({"cbucket": _bucket("raceId", buckets), BATCH: batch}),
                          by_race, "cbucket", BATCH)
-            touched = (spark.read.parquet(by_race).where(F.col(BATCH) == batch_id)
+            written = read_written(spark, by_race, _BY_RACE_SCHEMA)
+            touched = (written.where(F.col(BATCH) == batch_id)
                        .select("raceId", "cbucket").distinct())
             cbuckets = _buckets_of(touched, "cbucket")
-            rows = (spark.read.parquet(by_race)
-                    .where(F.col("cbucket").isin(cbuckets) & (F.col(BATCH) <= batch_id))
+            rows = (written.where(F.col("cbucket").isin(cbuckets) & (F.col(BATCH) <= batch_id))
                     .join(touched.select("raceId"), "raceId", "left_semi"))
             current = (_latest_rows(rows, ["resultId", "raceId"]).where("live")
                        .select(*RESULT_VALUES))
@@ -203,9 +201,9 @@ def _latest_rows(df: DataFrame, keys: list[str]) -> DataFrame:
 
 def read_live_report(spark: SparkSession, state_dir: str) -> DataFrame:
     """The current live report: per race, the rows of the latest batch that touched it."""
-    touched = spark.read.parquet(f"{state_dir}/touched")
+    touched = read_written(spark, f"{state_dir}/touched", _TOUCHED_SCHEMA)
     latest = touched.groupBy("raceId").agg(F.max(BATCH).alias(BATCH))
-    report = spark.read.parquet(f"{state_dir}/report")
+    report = read_written(spark, f"{state_dir}/report", _REPORT_SCHEMA)
     return (report.join(latest, ["raceId", BATCH], "left_semi")
             .select("raceId", "race_name", "race_round", "race_date",
                     "race_winning_driverid", "race_fastest_lap"))

@@ -93,3 +93,14 @@ def test_empty_tables_give_no_rows(races, results, entries):
                   championship.teammate_comparison(*none), championship.winning_streaks(*none[:2]),
                   championship.lap_record_progression(*none[:2])):
         assert found.count() == 0
+
+
+def test_a_leader_who_loses_points_no_longer_leads(spark):
+    # Made up: driver 7 wins 25 points, misses the second race and loses 10 points in the third.
+    races = spark.createDataFrame([(i, 2020, i, "Cup", date(2020, 3, i), "12:00:00") for i in (1, 2, 3, 4)], RACES)
+    entries = spark.createDataFrame(
+        [(1, "1", "7", "70", "25"), (2, "1", "8", "70", "12"), (3, "2", "8", "70", "4"), (4, "3", "7", "70", "-10"),
+         (5, "4", "8", "70", "0"), (6, "4", "9", "70", "1")], ENTRIES)
+    found = championship.championship_progress(races, entries).orderBy("race_start", "driverId")
+    assert [(r["race_start"].day, r["driverId"], r["points_to_date"], r["leader_points"]) for r in found.collect()] == [
+        (1, 7, 25, 25), (1, 8, 12, 25), (2, 8, 16, 25), (3, 7, 15, 16), (4, 8, 16, 16), (4, 9, 1, 16)]

@@ -23,10 +23,20 @@ def test_integer_rule(spark):
         "9223372036854775807": 9223372036854775807, "9223372036854775808": None,
         "": None, "x": None, "TBD": None, "NaN": None, "inf": None, "1d": None,
         "1f": None, "1 2": None, "0x10": None, "\\N": None, None: None,
+        "-": None, "+": None, ".": None, "-.5": 0, "-0": 0, "1:2": None, "12.x": None,
+        "-9223372036854775808": -9223372036854775808, "-9223372036854775808.9": -9223372036854775808,
+        "1e30": None, "9" * 40: None, "\u0663": None,
     }
     assert _apply(spark, integer_rule, list(cases)) == list(cases.values())
 
 
+@pytest.mark.parametrize("end", ["\u2028", "\u2029", "\x85", "\x00", "\x7f", "\u00a0"])
+def test_other_line_ends_and_control_characters_are_junk(spark, end):
+    for rule in (integer_rule, number_rule):
+        for text in ("12", "12.5", "1e3", "9" * 18):
+            assert _apply(spark, rule, [text + end, end + text]) == [None, None]
+
+
 def test_number_rule(spark):
     cases = {"3": 3.0, "3.0": 3.0, " 2.5 ": 2.5, "-1e2": -100.0, "DNF": None, "R": None,
              "\\N": None, "NA": None, "nan": None, "inf": None, "1d": None, "1e400": None,

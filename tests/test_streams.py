@@ -145,3 +145,20 @@ def test_live_report_follows_results_that_move_between_races(spark, scratch):
     final = {r["raceId"]: r for r in feed_stream.read_live_report(spark, state).collect()}
     assert final[1]["race_winning_driverid"] == 7 and final[1]["race_fastest_lap"] == "01:27:30"
     assert final[2]["race_winning_driverid"] == 9 and final[2]["race_fastest_lap"] == "01:29:00"
+
+
+def test_report_stream_starts_on_replays_only(spark, scratch):
+    import datetime as dt
+    # Made-up deliveries: the first file holds a replay alone, the second the result itself.
+    races = clean_races(spark.createDataFrame([("1", "2024", "1", "A", "2024-03-01", "12:00:00")],
+                                              "raceId STRING, year STRING, round STRING, name STRING, date STRING, time STRING"))
+    schema = ("delivery_id BIGINT, batch_id BIGINT, arrived_at TIMESTAMP, source STRING, "
+              "resultId STRING, raceId STRING, driverId STRING, position STRING, fastestLapTime STRING")
+    winners = []
+    for n, source in enumerate(("replay", "timing")):
+        delivery = (n, n, dt.datetime(2024, 3, 2), source, "900", "1", "7", "1", "1:30.000")
+        spark.createDataFrame([delivery], schema).write.parquet(f"{scratch}/inbox/p{n}")
+        stream = feed_stream.read_feed_stream(spark, f"{scratch}/inbox/*")
+        feed_stream.start_report_stream(stream, races, f"{scratch}/state", f"{scratch}/ck").awaitTermination()
+        winners.append([r["race_winning_driverid"] for r in feed_stream.read_live_report(spark, f"{scratch}/state").collect()])
+    assert winners == [[], [7]]
