@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import (chat, decontamination, language, packing, paragraphs, sharding, simhash, sketches,
-                         substrings, token_counts)
+from paddock.llm import (chat, decontamination, language, packing, paragraphs, retrieval_packing, sharding, simhash,
+                         sketches, substrings, token_counts)
 from paddock.llm.storage import saved
 from paddock.sources.tables import read_table
 
@@ -50,6 +50,15 @@ def pack(docs: DataFrame) -> DataFrame:
     return packing.pack(docs, F.octet_length("text"), cluster=F.xxhash64("text"))
 
 
+def pack_with_neighbours(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Documents cut into sequences of 2,048 tokens, each beside the documents most like it."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "word_bpe_49k.json"), encoding="utf-8") as file:
+        tokens = retrieval_packing.tokenize(documents(spark, data_dir), file.read())
+    return retrieval_packing.pack_neighbours(tokens).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
 def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in passages of benchmark items, and of which."""
     found = decontamination.find_passages(documents(spark, data_dir).select("doc_id", "text"),
