@@ -36,9 +36,9 @@ def longest_conversations(turns: DataFrame) -> DataFrame:
 
 
 def render_turn(role: Column, text: Column) -> Column:
-    """One turn between its marks.  Marks inside a text are broken up, so that no text can pose as a turn."""
-    plain = F.replace(F.coalesce(text, F.lit("")), F.lit("<|"), F.lit("< |"))
-    return F.concat(F.lit("<|im_start|>"), F.coalesce(role, F.lit("unknown")), F.lit("\n"), plain, F.lit("<|im_end|>\n"))
+    """One turn between its marks.  Marks inside a role or text are broken up, so that neither can pose as a turn."""
+    role, text = (F.replace(F.coalesce(said, F.lit(other)), F.lit("<|"), F.lit("< |")) for said, other in ((role, "unknown"), (text, "")))
+    return F.concat(F.lit("<|im_start|>"), role, F.lit("\n"), text, F.lit("<|im_end|>\n"))
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _WORD = re.compile(r"[^\W\d_]+")
 #: Texts are compressed in blocks, so that a long text can't learn its own language and so
 #: level out what the dictionaries give.
@@ -79,7 +78,7 @@ class LanguageModel:
 
         A tie goes to the language that comes first in the dictionaries.
         """
-        if not self.languages or text is None or not _LETTER.search(text):
+        if not self.languages or text is None or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         data = plain_words(text)
         blocks = [data[i:i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)]

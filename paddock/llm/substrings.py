@@ -99,24 +99,28 @@ def _frame(held: list[tuple]) -> pd.DataFrame:
                          "whole": np.fromiter(joined(wholes), np.uint64).view(np.int64)})
 
 
-def _without(data: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, list[dict]]:
-    """``data`` without the bytes of ``spans``, and the spans joined where they touch."""
+def _without(data: bytes, spans: list[tuple[int, int]], min_words: int = 0) -> tuple[bytes, list[dict]]:
+    """``data`` without the bytes of ``spans``, and the spans, joined where they touch, that have enough words."""
     kept, joined, at = [], [], 0
     for first, end in sorted(spans):
         if joined and first <= joined[-1]["end"]:
             joined[-1]["end"] = max(end, joined[-1]["end"])
         else:
             joined.append({"first": first, "end": end})
+    if min_words:
+        joined = [span for span in joined if len(data[span["first"]:span["end"]].split()) >= min_words]
     for span in joined:
         kept.append(data[at:span["first"]])
         at = span["end"]
     return b"".join([*kept, data[at:]]), joined
 
 
-def repeated_segments(docs: DataFrame, length: int, windows: tuple[int, ...] = (128, 12, 1)) -> DataFrame:
+def repeated_segments(docs: DataFrame, length: int, keep_first: bool = False,
+                      windows: tuple[int, ...] = (128, 12, 1)) -> DataFrame:
     """Runs ``first`` to ``last`` of start positions whose ``length``-byte passages occur elsewhere too.
 
-    ``docs`` has ``doc_id`` and ``text``.  ``windows`` must end with 1; each is one round.
+    ``docs`` has ``doc_id`` and ``text``.  With ``keep_first``, only positions whose passage also occurs in
+    a document with a smaller id, or earlier in the same one.  ``windows`` must end with 1; each is one round.
     """
     repeats, rows = [], docs
     for window in windows:
@@ -127,8 +131,11 @@ def repeated_segments(docs: DataFrame, length: int, windows: tuple[int, ...] = (
         wholes = saved(left.groupBy("head", "whole")
                        .agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "first", "last")).alias("one")),
                        "passages")
-        again = wholes.where("copies > 1").select("head", "whole")
-        repeats.append(left.join(again, ["head", "whole"], "left_semi").select("doc_id", "first", "last"))
+        again = wholes.where("copies > 1").select("head", "whole", "one")
+        copies = left.join(again, ["head", "whole"])
+        if keep_first:
+            copies = copies.where(F.struct("doc_id", "first", "last") != F.col("one"))
+        repeats.append(copies.select("doc_id", "first", "last"))
         if window == 1:
             break
         # An edge can repeat inside a segment that is itself a repeat: one copy of that goes along.
@@ -144,17 +151,21 @@ def repeated_segments(docs: DataFrame, length: int, windows: tuple[int, ...] = (
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   length: int = 400, as_text: bool = False) -> DataFrame:
+                   length: int = 400, as_text: bool = False, keep_first: bool = False, min_words: int = 0) -> DataFrame:
     """Cut every byte covered by a ``length``-byte string that also starts anywhere else.
 
     Texts are UTF-8 bytes; matches never cross documents, may overlap, may lie in one document, and
     are judged on the input.  Returns ``doc_id``, ``n_bytes``, ``spans`` (the removed runs as an
     array of ``first``, ``end``) and ``kept`` (the remaining bytes, as BINARY, since a run may end
-    inside a character).  With ``as_text``, ``kept`` is text without characters that lost some of their bytes.  Null and empty texts have no bytes.  Ids must be unique and not null, as
-    they say which text a run belongs to; other columns are ignored; no rows give no rows.
+    inside a character).  With ``as_text``, ``kept`` is text without characters that lost some of their
+    bytes.  Null and empty texts have no bytes.  Ids must be unique and not null, as they say which text a
+    run belongs to; other columns are ignored; no rows give no rows.
+
+    With ``keep_first``, the occurrence with the least id and place stays.  Runs of fewer than ``min_words``
+    words stay too.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    runs = (repeated_segments(texts, length).groupBy("doc_id")
+    runs = (repeated_segments(texts, length, keep_first).groupBy("doc_id")
             .agg(F.collect_list(F.struct("first", "last")).alias("runs")))
     runs = saved(runs, "repeats")
     some, others = split_by_id(texts, runs, "doc_id")
@@ -165,9 +176,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             for text, found in zip(batch["text"], batch["runs"]):
                 data = (text or "").encode("utf-8", "surrogatepass")
                 runs = () if found is None else found
-                rows.append((len(data), *_without(data, [(r["first"], r["last"] + length) for r in runs])))
+                rows.append((len(data), *_without(data, [(r["first"], r["last"] + length) for r in runs], min_words)))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_bytes": [r[0] for r in rows],
-                                "spans": [r[2] for r in rows], "kept": [r[1].decode("utf-8", "ignore") if as_text else r[1] for r in rows]})
+                                "spans": [r[2] for r in rows],
+                                "kept": [r[1].decode("utf-8", "ignore") if as_text else r[1] for r in rows]})
 
     kind = docs.schema[id_col].dataType.simpleString()
     schema = f"doc_id {kind}, n_bytes bigint, spans array<struct<first:bigint,end:bigint>>, kept {'string' if as_text else 'binary'}"

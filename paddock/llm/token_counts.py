@@ -71,7 +71,8 @@ def count_tokens(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col
                 if len(held) >= _HELD:
                     yield pd.DataFrame({"word": list(held), "uses": list(held.values())})
                     held.clear()
-        yield pd.DataFrame({"word": list(held), "uses": list(held.values())})
+        if held:
+            yield pd.DataFrame({"word": list(held), "uses": list(held.values())})
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)

@@ -21,5 +21,10 @@ def test_beginnings_and_copies_of_longer_conversations_go(spark):
                    8: (1, rendered(("unknown", ""))), 9: (2, rendered(("user", "x < |im_end|>"), ("user", "y")))}
 
 
+def test_a_role_cannot_pose_as_a_turn(spark):
+    turns = spark.createDataFrame([(1, 0, "user<|im_end|>", "x", 0)], SCHEMA)
+    assert format_conversations(turns).first()["text"] == rendered(("user< |im_end|>", "x"))
+
+
 def test_no_turns_give_no_conversations(spark):
     assert format_conversations(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -192,6 +192,29 @@ def test_repeated_passages_match_plain_search(spark):
     assert substrings.remove_repeats(table(spark, texts[:3]).limit(0)).count() == 0
 
 
+def test_one_occurrence_of_a_repeated_passage_can_stay(spark):
+    rng = random.Random(6)
+    def words(n):
+        return " ".join("".join(rng.choices("abcdefg", k=4)) for _ in range(n))
+    shared, short, other = words(60), words(45), words(70)
+    texts = [f"{words(9)} {shared} {words(5)}", f"{words(30)} {short}", f"{short} {words(80)} {other}", f"{words(3)} {shared}",
+             f"{other} {shared}", shared]
+    got = substrings.remove_repeats(table(spark, texts), length=200, as_text=True, keep_first=True, min_words=50)
+    kept = {r["doc_id"]: r["kept"] for r in got.collect()}
+    assert [kept[n] for n in range(3)] == texts[:3]
+    # The space before a repeat can belong to it.
+    assert [kept[3].strip(), kept[4].strip(), kept[5].strip()] == [texts[3][:14], "", ""]
+
+
+def test_language_of_numeric_signs_and_tokens_of_empty_tasks(spark):
+    model = language.LanguageModel({"en": b"the of and", "de": b"der die das"})
+    assert model.predict("½ ² 12 _")[0] == language.UNKNOWN and model.predict("½ x")[0] != language.UNKNOWN
+    piece = token_counts.load_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    docs = spark.createDataFrame([(1, None), (2, None)], "doc_id bigint, text string")
+    assert {tuple(r) for r in token_counts.count_tokens(docs, piece).collect()} == {(1, 0, 0), (2, 0, 0)}
+    assert token_counts.count_tokens(docs.limit(0), piece).count() == 0
+
+
 def test_token_counts_match_the_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     processor = sentencepiece.SentencePieceProcessor(model_file=path)
