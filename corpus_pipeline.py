@@ -2,6 +2,10 @@
 
 Each stage takes the documents that the one before it kept and returns those it keeps, so that
 stages can be run, checked and repeated one at a time.
+
+Ids should be unique: of rows that share one, near-duplicate removal keeps a single row.  Rows without an
+id can't be compared with others; they stay until the last stage and are only judged by themselves.  No
+stage fails on an empty table; it returns no rows.
 """
 
 from __future__ import annotations
@@ -10,10 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm import decontamination, jobs, language, simhash, substrings
-from paddock.llm.storage import saved
+from paddock.llm.storage import saved, split_by_id
 from paddock.sources.tables import read_table
 
 
+#: Repeated passages count from this many words on, and from the bytes that so many words take at least.
+PASSAGE_WORDS, PASSAGE_BYTES = 50, 200
+#: Benchmark passages of more words are cut from documents that stay: all but short items that any text may hold.
+SHORT_ITEM_WORDS = 12
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language can't be told, with languages learned from the labels."""
     known = language.learn_dictionaries(docs)
@@ -24,21 +34,31 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     """Keep the document with the least id of every group of near copies."""
     groups = simhash.near_duplicates(docs)
     leave = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(leave, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(leave, "doc_id", "left_anti").select(docs.columns)
+    repeated = saved(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return kept
+    some, others = split_by_id(kept, repeated, "doc_id")
+    return some.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(others).unionByName(some.where("doc_id is null"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that occur again; documents without any other text go."""
-    found = substrings.remove_repeats(docs, as_text=True)
+    """Cut passages of 50 words or more that came before in the corpus; documents without any other text go.
+
+    The occurrence in the document with the least id stays, so no passage is lost.
+    """
+    found = substrings.remove_repeats(docs.where("doc_id is not null"), length=PASSAGE_BYTES, as_text=True,
+                                      keep_first=True, min_words=PASSAGE_WORDS)
     texts = found.select("doc_id", (F.size("spans") > 0).alias("_cut"), F.col("kept").alias("text"))
     kept = docs.drop("text").join(texts, "doc_id").withColumn("n_chars", F.char_length("text").cast("bigint"))
-    return kept.where(~F.col("_cut") | F.col("text").rlike(r"\S")).select(docs.columns)
+    kept = kept.where(~F.col("_cut") | F.col("text").rlike(r"\S")).select(docs.columns)
+    return kept.unionByName(docs.where("doc_id is null"))
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop contaminated documents, and cut long benchmark passages from the others."""
+    """Drop contaminated documents, and cut benchmark passages from the others."""
     found = decontamination.find_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    kept = decontamination.remove_passages(found)
+    kept = decontamination.remove_passages(found, max_words=SHORT_ITEM_WORDS)
     return kept.withColumn("n_chars", F.char_length("text").cast("bigint")).select(docs.columns)
 
 
