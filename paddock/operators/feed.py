@@ -9,7 +9,9 @@ delivery.  A result id's *current* value is its delivery with the largest
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import datetime, timezone
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.rules import lap_from_key, lap_key
@@ -67,6 +69,28 @@ def current_values(passing: DataFrame, style: str = "observed") -> DataFrame:
                     "arrived_at", "delivery_id"))
 
 
+def result_history(passing: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """Every value that each result id has had, with the time it held: ``valid_from`` and ``valid_to``.
+
+    A result's value at a moment is its latest non-replay delivery that had arrived by then.  Deliveries that
+    repeat the value start no new period, and a value that returns starts another.  The last period has no
+    ``valid_to``.  With ``as_of`` (read as UTC unless it has a time zone), only the values known at that moment.
+    """
+    arrivals = Window.partitionBy("resultId").orderBy("arrived_at", "delivery_id")
+    # A delivery counts unless a later one had arrived before it, or arrived at the same time.
+    latest = F.max("delivery_id").over(arrivals.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = passing.where(F.col("source") != "replay").withColumn("latest", latest).where("delivery_id = latest")
+    rows = rows.withColumn("next", F.lead("arrived_at").over(arrivals)).where("next is null or next > arrived_at")
+    value = F.struct(*RESULT_VALUES[1:])
+    rows = rows.withColumn("before", F.lag(value).over(arrivals)).where(~value.eqNullSafe(F.col("before")))
+    history = rows.select("resultId", F.col("arrived_at").alias("valid_from"),
+                          F.lead("arrived_at").over(arrivals).alias("valid_to"), *RESULT_VALUES[1:])
+    if as_of is None:
+        return history
+    moment = F.lit(as_of if as_of.tzinfo else as_of.replace(tzinfo=timezone.utc))
+    return history.where((F.col("valid_from") <= moment) & (F.col("valid_to").isNull() | (F.col("valid_to") > moment)))
+
+
 def upsert_results(clean_results: DataFrame, current: DataFrame) -> DataFrame:
     """Merge current feed values into the clean results by result id.
 

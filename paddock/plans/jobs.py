@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.operators import championship, cleaning, diagnostics, feed, report, standings
+from paddock.operators import championship, cleaning, diagnostics, feed, pace, report, standings
 from paddock.plans import pipeline
 from paddock.session import work_folder
 from paddock.sinks import yearly_json
@@ -256,6 +256,11 @@ def championship_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return championship.championship_progress(clean_races(spark, data_dir), raw_entries(spark, data_dir))
 
 
+def driver_car_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lap-time gaps split into an effect of each driver and one of each team."""
+    return pace.driver_car_effects(pace.lap_gaps(*_clean(spark, data_dir, "milliseconds"), raw_entries(spark, data_dir)))
+
+
 def teammate_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per season, team and driver: how often they finished ahead of all teammates."""
     return championship.teammate_comparison(*_clean(spark, data_dir), raw_entries(spark, data_dir))
@@ -277,6 +282,11 @@ def _passing(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.passing_deliveries(raw_feed(spark, data_dir))
 
 
+def results_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value of each delivered result, with the time it held."""
+    return feed.result_history(_passing(spark, data_dir))
+
+
 def feed_upsert_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean results with the current feed values merged in by result id."""
     return feed.upsert_results(clean_results(spark, data_dir),

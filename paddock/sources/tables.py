@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paddock.session import work_folder
+
 RACES_COLUMNS = ("raceId", "year", "round", "name", "date", "time")
 RESULTS_COLUMNS = ("resultId", "raceId", "driverId", "position", "fastestLapTime")
 FEED_META_COLUMNS = ("delivery_id", "batch_id", "arrived_at", "source")
@@ -25,6 +27,13 @@ def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write an intermediate table below the shared checkpoint folder and read it back, so that it is computed once."""
+    path = f"{work_folder(df.sparkSession, purpose)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stream_path(data_dir: str, name: str) -> str:
     """Where a stream finds table ``name``, stored as one file or as a folder of files.
 
