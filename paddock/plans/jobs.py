@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.operators import championship, cleaning, diagnostics, feed, pace, report, standings
+from paddock.operators import championship, cleaning, diagnostics, feed, pace, report, standings, strength
 from paddock.plans import pipeline
 from paddock.session import work_folder
 from paddock.sinks import yearly_json
@@ -261,6 +261,11 @@ def driver_car_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return pace.driver_car_effects(pace.lap_gaps(*_clean(spark, data_dir, "milliseconds"), raw_entries(spark, data_dir)))
 
 
+def driver_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All drivers on one scale, from who finished ahead of whom."""
+    return strength.driver_strength(strength.finishing_orders(*_clean(spark, data_dir)))
+
+
 def teammate_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per season, team and driver: how often they finished ahead of all teammates."""
     return championship.teammate_comparison(*_clean(spark, data_dir), raw_entries(spark, data_dir))
