@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paddock.operators import championship, cleaning, diagnostics, feed, pace, report, standings, strength
 from paddock.plans import pipeline
 from paddock.session import work_folder
-from paddock.sinks import yearly_json
+from paddock.sinks import results_table, yearly_json
 from paddock.sources import landing
 from paddock.sources.tables import landing_files, raw_entries, raw_feed, raw_races, raw_results, stream_path
 from paddock.streaming import feed as feed_stream
@@ -293,9 +293,11 @@ def results_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_upsert_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean results with the current feed values merged in by result id."""
-    return feed.upsert_results(clean_results(spark, data_dir),
-                               feed.current_values(_passing(spark, data_dir)))
+    """Store the clean results, merge the delivered values into that table by result id, and return it."""
+    table = f"{work_folder(spark, 'results')}/results"
+    results_table.create_results_table(clean_results(spark, data_dir), table)
+    results_table.merge_deliveries(_passing(spark, data_dir), table, update=1)
+    return results_table.read_results_table(spark, table)
 
 
 def late_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -356,12 +358,15 @@ def csv_to_yearly_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_yearly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish yearly files, merge the feed, rewrite only the changed years; read back."""
-    out = f"{work_folder(spark, 'yearly-refresh')}/stats"
-    races, results = _clean(spark, data_dir)
-    yearly_json.write_yearly_json(report.race_report(races, results), out)
-    merged = feed.upsert_results(results, feed.current_values(_passing(spark, data_dir)))
-    pipeline.refresh_yearly_json(report.race_report(races, merged.drop("updated_at")), out)
+    """Publish yearly files, merge the feed into the results, rewrite only the changed years; read back."""
+    work = work_folder(spark, "yearly-refresh")
+    table, stored_report, out = f"{work}/results", f"{work}/report", f"{work}/stats"
+    races = clean_races(spark, data_dir)
+    results_table.create_results_table(clean_results(spark, data_dir), table)
+    pipeline.publish_stored_report(
+        report.race_report(races, results_table.read_results_table(spark, table)), stored_report, out)
+    touched = results_table.merge_deliveries(_passing(spark, data_dir), table, update=1)
+    pipeline.refresh_races(races, results_table.read_results_table(spark, table), touched, stored_report, out, update=1)
     return yearly_json.read_yearly_json(spark, out)
 
 

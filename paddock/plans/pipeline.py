@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 from paddock.operators.cleaning import clean_races, clean_results
 from paddock.operators.report import PUBLISHED_KEYS, race_report
 from paddock.sinks import yearly_json
+from paddock.sinks.snapshots import read_snapshot, write_update
 from paddock.sources import exports, landing
+from paddock.sources.tables import stored
 
 MANIFEST = "ingested"
 
@@ -170,6 +172,43 @@ def refresh_yearly_json(report: DataFrame, out_dir: str) -> list[int]:
         _remove(spark, staging)
 
 
+_REPORT_SCHEMA = ("raceId BIGINT, race_name STRING, race_round BIGINT, race_date TIMESTAMP_NTZ, "
+                  "race_winning_driverid BIGINT, race_fastest_lap STRING")
+
+
+def publish_stored_report(report: DataFrame, report_path: str, out_dir: str) -> list[int]:
+    """Store the report by year for later refreshes, and publish its yearly files; returns the years written."""
+    write_update(report, report_path, 0, F.year("race_date"))
+    return yearly_json.write_yearly_json(read_snapshot(report.sparkSession, report_path, _REPORT_SCHEMA), out_dir)
+
+
+def refresh_races(clean_races: DataFrame, results: DataFrame, touched: DataFrame, report_path: str, out_dir: str,
+                  update: int, style: str = "observed") -> list[int]:
+    """Report the races in ``touched`` again and rewrite the yearly files in which a record of theirs changed.
+
+    The other races' records come from the report stored at ``report_path``, which is updated too.
+    ``touched`` holds the ``raceId`` of every race whose results changed since, while the calendar stayed the
+    same.  ``update`` numbers the refreshes from 1 on; repeating the last one gives the same files.  Returns the
+    years rewritten.
+    """
+    spark = clean_races.sparkSession
+    touched = stored(touched.select("raceId").distinct(), "touched-races")
+    fresh = stored(race_report(clean_races.join(touched, "raceId", "left_semi"),
+                               results.join(touched, "raceId", "left_semi"), style), "touched-report")
+    year = F.year("race_date")
+    years = [row[0] for row in fresh.select(year).distinct().collect()]
+    before = read_snapshot(spark, report_path, _REPORT_SCHEMA, update, years)
+    replaced = before.join(touched, "raceId", "left_semi").select(*fresh.columns)
+    changed = replaced.exceptAll(fresh).unionByName(fresh.exceptAll(replaced)).select(year).distinct()
+    changed = [row[0] for row in changed.collect()]
+    if not changed:
+        return []
+    rows = before.join(touched, "raceId", "left_anti").unionByName(fresh).where(year.isin(changed))
+    write_update(rows, report_path, update, year)
+    return yearly_json.write_yearly_json(
+        read_snapshot(spark, report_path, _REPORT_SCHEMA, update + 1, changed), out_dir)
+
+
 def _remove(spark: SparkSession, path: str) -> None:
     """Delete a folder this module created in the same run."""
     jvm = spark.sparkContext._jvm
