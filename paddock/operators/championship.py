@@ -52,12 +52,10 @@ def season_standings(clean_races: DataFrame, entries: DataFrame) -> DataFrame:
                          place.cast("bigint").alias("place"))
 
 
-def championship_progress(clean_races: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each driver's points after every race they entered, and the gap to the season's leader then.
+def _running_totals(clean_races: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each driver's points after every race they entered, and the season's ``turns``: its race starts, numbered.
 
-    Races that start at the same moment count together.  The leader is the driver with most points at
-    that moment, whether or not they entered that race.  Deducted points count from the race whose
-    entry carries them.
+    Races that start at the same moment count together; only starts with an entry are turns.
     """
     moment = ["season", "race_start"]
     per = (race_points(entries).where(F.col("driverId").isNotNull()).join(race_seasons(clean_races), "raceId")
@@ -70,6 +68,11 @@ def championship_progress(clean_races: DataFrame, entries: DataFrame) -> DataFra
         "points_to_date": F.sum("race_points").over(own.rowsBetween(Window.unboundedPreceding, 0)),
         "deducted": F.min("race_points").over(driver) < 0,
         "next_turn": F.lead("turn").over(own)})
+    return totals, turns
+
+
+def _highest_totals(totals: DataFrame, turns: DataFrame) -> DataFrame:
+    """The highest of the running ``totals`` at every turn, as ``highest``; null before the first of them."""
     # A total that only grows is at most its driver's later ones, so the highest one so far counts.  The
     # few drivers who lost points have their total of the time repeated for each race until their next.
     last = turns.groupBy("season").agg(F.max("turn").alias("last_turn"))
@@ -80,10 +83,60 @@ def championship_progress(clean_races: DataFrame, entries: DataFrame) -> DataFra
     best = held.groupBy("season", "turn").agg(F.max(F.when(~F.col("deducted"), F.col("points_to_date"))).alias("_grown"),
                                               F.max(F.when(F.col("deducted"), F.col("points_to_date"))).alias("_held"))
     so_far = Window.partitionBy("season").orderBy("turn").rowsBetween(Window.unboundedPreceding, 0)
-    leaders = best.select("season", "turn", F.greatest(F.max("_grown").over(so_far), "_held").alias("leader_points"))
+    return (turns.select("season", "turn").join(best, ["season", "turn"], "left")
+            .select("season", "turn", F.greatest(F.max("_grown").over(so_far), "_held").alias("highest")))
+
+
+def championship_progress(clean_races: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each driver's points after every race they entered, and the gap to the season's leader then.
+
+    Races that start at the same moment count together.  The leader is the driver with most points at
+    that moment, whether or not they entered that race.  Deducted points count from the race whose
+    entry carries them.
+    """
+    totals, turns = _running_totals(clean_races, entries)
+    leaders = _highest_totals(totals, turns).withColumnRenamed("highest", "leader_points")
     gap = F.col("leader_points") - F.col("points_to_date")
     points = [F.col(c).cast("double").alias(c) for c in ("race_points", "points_to_date", "leader_points")]
-    return totals.join(leaders, ["season", "turn"]).select(*moment, "driverId", *points, gap.cast("double").alias("gap_to_leader"))
+    return totals.join(leaders, ["season", "turn"]).select(
+        "season", "race_start", "driverId", *points, gap.cast("double").alias("gap_to_leader"))
+
+
+def title_decider(clean_races: DataFrame, entries: DataFrame, most_points: int = 25) -> DataFrame:
+    """The race after which each season's champion could no longer be caught.
+
+    That is the first after which the champion's lead over every other driver exceeds ``most_points`` for
+    each race of the calendar still to start.  Without such a race, and where several drivers share the
+    title, ``decided_at``, ``races_left`` and ``lead`` are null.
+    """
+    totals, turns = _running_totals(clean_races, entries)
+    by_points = Window.partitionBy("season").orderBy(F.desc("points_to_date"))
+    final = totals.where("next_turn is null").withColumn("place", F.rank().over(by_points)).where("place = 1")
+    champions = final.select("season", "driverId", F.col("points_to_date").alias("points"),
+                             F.count("*").over(Window.partitionBy("season")).alias("sharing"))
+    champion = champions.where("sharing = 1").select("season", "driverId")
+
+    others = totals.join(champion, ["season", "driverId"], "left_anti").select(
+        "season", "driverId", "turn", "next_turn", "deducted", "points_to_date")
+    # Before their first race the others stand at 0.
+    waiting = (others.groupBy("season", "driverId", "deducted").agg(F.min("turn").alias("next_turn")).where("next_turn > 1")
+               .withColumns({"turn": F.lit(1), "points_to_date": F.lit(0).cast(_POINTS)}))
+    rivals = _highest_totals(others.unionByName(waiting), turns)
+
+    so_far = Window.partitionBy("season").orderBy("turn").rowsBetween(Window.unboundedPreceding, 0)
+    own = totals.join(champion, ["season", "driverId"], "left_semi").select("season", "turn", "points_to_date")
+    lead = F.coalesce(F.last("points_to_date", True).over(so_far), F.lit(0)) - F.coalesce("highest", F.lit(0))
+    later = Window.partitionBy("season").orderBy(F.desc("race_start")).rowsBetween(Window.unboundedPreceding, -1)
+    calendar = (race_seasons(clean_races).groupBy("season", "race_start").agg(F.count("*").alias("races"))
+                .select("season", "race_start", F.coalesce(F.sum("races").over(later), F.lit(0)).alias("races_left")))
+    decided = (turns.join(champion.select("season"), "season", "left_semi")
+               .join(rivals, ["season", "turn"]).join(own, ["season", "turn"], "left")
+               .withColumn("lead", lead).join(calendar, ["season", "race_start"])
+               .where(F.col("lead") > F.col("races_left") * most_points)
+               .groupBy("season").agg(F.min(F.struct("race_start", "races_left", "lead")).alias("at")))
+    return champions.join(decided, "season", "left").select(
+        "season", "driverId", F.col("points").cast("double").alias("points"), F.col("at.race_start").alias("decided_at"),
+        F.col("at.races_left").alias("races_left"), F.col("at.lead").cast("double").alias("lead"))
 
 
 def teammate_comparison(clean_races: DataFrame, clean_results: DataFrame, entries: DataFrame) -> DataFrame:
