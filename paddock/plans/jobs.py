@@ -12,12 +12,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.operators import championship, cleaning, diagnostics, feed, pace, report, standings, strength
+from paddock.operators import (championship, cleaning, diagnostics, event_names, feed, lap_levels, pace, report, standings,
+                               strength)
 from paddock.plans import pipeline
 from paddock.session import work_folder
 from paddock.sinks import results_table, yearly_json
 from paddock.sources import landing
 from paddock.sources.tables import landing_files, raw_entries, raw_feed, raw_races, raw_results, stream_path
+from paddock.streaming import alarms
 from paddock.streaming import feed as feed_stream
 from paddock.streaming import landing as landing_stream
 
@@ -256,6 +258,11 @@ def championship_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return championship.championship_progress(clean_races(spark, data_dir), raw_entries(spark, data_dir))
 
 
+def title_decider(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The race after which each season's champion could no longer be caught."""
+    return championship.title_decider(clean_races(spark, data_dir), raw_entries(spark, data_dir))
+
+
 def driver_car_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lap-time gaps split into an effect of each driver and one of each team."""
     return pace.driver_car_effects(pace.lap_gaps(*_clean(spark, data_dir, "milliseconds"), raw_entries(spark, data_dir)))
@@ -281,6 +288,23 @@ def lap_record_progression(spark: SparkSession, data_dir: str) -> DataFrame:
     return championship.lap_record_progression(*_clean(spark, data_dir, "milliseconds"))
 
 
+def event_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each race name with the plain name of its event."""
+    return event_names.event_name_variants(clean_races(spark, data_dir))
+
+
+def lap_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the laps of all results to new stored summaries; return a fast, typical and slow lap per event and season."""
+    summaries = f"{work_folder(spark, 'lap-summaries')}/laps"
+    lap_levels.add_laps(*_clean(spark, data_dir, "milliseconds"), summaries, load=1)
+    return lap_levels.lap_percentiles(spark, summaries)
+
+
+def lap_time_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of seasons in which each event's lap level stayed the same."""
+    return lap_levels.lap_time_shifts(*_clean(spark, data_dir, "milliseconds"))
+
+
 # --- live feed, batch view --------------------------------------------------
 
 def _passing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -404,3 +428,11 @@ def feed_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     feed_stream.start_report_stream(stream, clean_races(spark, data_dir), f"{work}/state",
                                     f"{work}/checkpoint").awaitTermination()
     return feed_stream.read_live_report(spark, f"{work}/state")
+
+
+def missing_results_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch the delivery stream for races whose results are overdue; returns the alarms."""
+    work = work_folder(spark, "alarms")
+    stream = feed_stream.read_feed_stream(spark, stream_path(data_dir, "result_feed"))
+    alarms.start_alarm_stream(stream, clean_races(spark, data_dir), f"{work}/state", f"{work}/checkpoint").awaitTermination()
+    return alarms.read_alarms(spark, f"{work}/state")
