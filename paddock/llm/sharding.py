@@ -57,7 +57,8 @@ def shard_by_bytes(docs: DataFrame, shards: int = 16, text_col: str = "text", id
     Repeated rows are placed each; no rows give no rows.
 
     Groups are first balanced in blocks of about ``block_groups``, side by side.  What is left of a
-    block is one small partition, and these go through the same differencing on the driver.
+    block is one small partition of at most ``shards`` sizes.  Many blocks at a time go through the same
+    differencing and leave one partition again, until a single block is left.
     """
     made = ("size", "shard", "slot")
     rows = docs.drop(*made).withColumns({
@@ -74,14 +75,22 @@ def shard_by_bytes(docs: DataFrame, shards: int = 16, text_col: str = "text", id
 
     dealt = saved(groups.withColumn("block", F.pmod("key", F.lit(blocks)))
                   .groupBy("block").applyInPandas(run, _SIZES), "blocks")
-    sums: dict[int, list[int]] = {}
-    for row in dealt.groupBy("block", "part").agg(F.sum("bytes").alias("bytes")).collect():
-        sums.setdefault(row["block"], [0] * shards)[row["part"]] = row["bytes"]
-    names = sorted(sums)
-    places = [(block, part, shard) for block, found in zip(names, difference([sums[b] for b in names], shards))
-              for part, shard in enumerate(found)]
-    final = docs.sparkSession.createDataFrame(places, "block bigint, part int, shard int")
-    homes = dealt.join(F.broadcast(final), ["block", "part"]).select(F.col("key").alias("_key"), "shard")
+    homes = dealt.select("key", "block", "part")
+
+    def combine(block: tuple, part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values(["block", "bytes", "part"], ascending=[True, False, True])
+        found = difference([sizes.tolist() for _, sizes in part.groupby("block")["bytes"]], shards)
+        return part.assign(shard=[shard for slots in found for shard in slots])[["block", "part", "into", "shard", "bytes"]]
+
+    while blocks > 1:
+        blocks = -(-blocks // max(2, block_groups // shards))
+        sums = dealt.groupBy("block", "part").agg(F.sum("bytes").alias("bytes"))
+        level = saved(sums.withColumn("into", F.pmod("block", F.lit(blocks))).groupBy("into")
+                      .applyInPandas(combine, "block bigint, part int, into bigint, shard int, bytes bigint"), "combined-blocks")
+        homes = (homes.join(level.select("block", "part", "into", "shard"), ["block", "part"])
+                 .select("key", F.col("into").alias("block"), F.col("shard").alias("part")))
+        dealt = level.select(F.col("into").alias("block"), F.col("shard").alias("part"), "bytes")
+    homes = homes.select(F.col("key").alias("_key"), F.col("part").alias("shard"))
     return _numbered(rows.join(homes, "_key").drop("_key"), id_col)
 
 

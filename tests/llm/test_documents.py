@@ -226,6 +226,17 @@ def test_token_counts_match_the_library(spark):
     assert len(rows) == len(texts)
 
 
+def test_shards_stay_even_over_several_levels_of_blocks(spark):
+    sizes = [1 + n * n % 97 for n in range(400)]
+    texts = [f"{n:04d}" + "x" * size for n, size in enumerate(sizes)]
+    # Blocks of 8 groups, combined two at a time: six levels.
+    rows = sharding.shard_by_bytes(table(spark, texts), shards=4, block_groups=8).collect()
+    assert sorted(r["text"] for r in rows) == texts
+    totals = [sum(r["size"] for r in rows if r["shard"] == shard) for shard in range(4)]
+    # Differencing never spreads shards further than the largest group.
+    assert max(totals) - min(totals) <= max(r["size"] for r in rows)
+
+
 def test_shards_are_even_whole_and_numbered(spark):
     texts = odd_texts(n=400)
     texts[-3] = None
