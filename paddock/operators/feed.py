@@ -91,20 +91,6 @@ def result_history(passing: DataFrame, as_of: datetime | None = None) -> DataFra
     return history.where((F.col("valid_from") <= moment) & (F.col("valid_to").isNull() | (F.col("valid_to") > moment)))
 
 
-def upsert_results(clean_results: DataFrame, current: DataFrame) -> DataFrame:
-    """Merge current feed values into the clean results by result id.
-
-    Rows whose id has no current value stay as they are with a null
-    ``updated_at``; every row of an id that has one is replaced by that single
-    value, stamped with its arrival time.  The merge is a pure function of its
-    inputs, so merging the same deliveries again changes nothing.
-    """
-    kept = (clean_results.join(current.select("resultId"), "resultId", "left_anti")
-            .select(*RESULT_VALUES, F.lit(None).cast("timestamp").alias("updated_at")))
-    fresh = current.select(*RESULT_VALUES, F.col("arrived_at").alias("updated_at"))
-    return kept.unionByName(fresh)
-
-
 def race_starts(clean_races: DataFrame) -> DataFrame:
     """Per race id: ``race_start``, its earliest calendar date-time, and ``_start_us``.
 

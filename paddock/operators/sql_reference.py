@@ -356,6 +356,16 @@ FROM passing p JOIN starts s ON p.raceId = s.raceId
 WHERE p.source = 'timing'
   AND epoch_us(p.arrived_at) - epoch_us(s.race_start) > 7 * 24 * 3600 * CAST(1000000 AS BIGINT)"""
 
+MISSING_RESULTS_ALARM_SQL = f"""WITH {_CLEAN_RACES}, {_TIMED}, {_PASSING},
+starts AS (SELECT raceId, min(date_time) AS race_start FROM timed GROUP BY raceId),
+arrivals AS (SELECT raceId, min(arrived_at) AS first_arrival FROM passing GROUP BY raceId),
+deadlines AS (SELECT *, epoch_us(race_start) + 12 * 3600 * CAST(1000000 AS BIGINT) AS deadline
+              FROM starts WHERE race_start >= TIMESTAMP '2024-01-01')
+SELECT d.raceId, d.race_start, a.first_arrival
+FROM deadlines d LEFT JOIN arrivals a ON d.raceId = a.raceId
+WHERE d.deadline < (SELECT max(epoch_us(arrived_at)) FROM result_feed)
+  AND (a.first_arrival IS NULL OR epoch_us(a.first_arrival) > d.deadline)"""
+
 FEED_REPORT_STREAM_SQL = f"""WITH {_CLEAN_RACES}, {_TIMED}, {_PASSING},
 versions AS (SELECT DISTINCT raceId, name, round, date_time FROM timed
              WHERE raceId IN (SELECT raceId FROM current)),
@@ -525,6 +535,7 @@ REFERENCE_SQL = {
     "feed_upsert_results": FEED_UPSERT_RESULTS_SQL,
     "feed_duplicate_deliveries": FEED_DUPLICATE_DELIVERIES_SQL,
     "late_feed_rows": LATE_FEED_ROWS_SQL,
+    "missing_results_alarm": MISSING_RESULTS_ALARM_SQL,
     "feed_report_stream": FEED_REPORT_STREAM_SQL,
     "incremental_yearly_refresh": INCREMENTAL_YEARLY_REFRESH_SQL,
     "feed_winner_changes": FEED_WINNER_CHANGES_SQL,
