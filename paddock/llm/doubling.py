@@ -1,0 +1,42 @@
+"""Prefix doubling: ranks of the places of a corpus by longer and longer prefixes.
+
+A text is a sequence of elements.  Once every place has a rank for its first ``k`` elements, the
+pair of its own rank and the one ``k`` places on tells its first ``2k`` elements.  Sorting the
+pairs gives the next ranks.  A place whose rank is unique occurs nowhere else, however far one
+looks, so it is dropped, and with it every place whose prefix reaches over it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from paddock.llm.storage import saved
+
+
+def _ranked_again(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows whose ``keys`` occur in several rows, with ``rank``: the place of the keys in sorted order."""
+    several = rows.groupBy(keys).count().where("count > 1").select(keys)
+    # Stored before the join: ids given to sorted rows may differ if a lost task has to sort again.
+    order = saved(several.sort(keys).withColumn("_order", F.monotonically_increasing_id()), "ranks")
+    return saved(rows.join(order, keys).drop(*keys).withColumnRenamed("_order", "rank"), "ranked-places")
+
+
+def repeated_prefixes(rows: DataFrame) -> DataFrame:
+    """Places whose prefix occurs at another place too, with the prefix's class as ``head``.
+
+    ``rows`` has one row for each place: ``doc_id``; ``n``, its number in the document, without gaps;
+    ``rank``, any value that equal elements share; and ``reach``, how many elements to compare from there
+    on.  The prefix is the largest power of two within ``reach``.  A place with reach 0 only serves the
+    prefixes of others.  Other columns are kept; no rows give no rows.
+    """
+    ranked, size, found = _ranked_again(rows, ["rank"]), 1, None
+    while True:
+        done = (ranked.where((F.col("reach") >= size) & (F.col("reach") < 2 * size))
+                .withColumn("head", F.xxhash64(F.lit(size), "rank")).drop("n", "rank", "reach"))
+        found = done if found is None else found.unionByName(done)
+        if ranked.where(F.col("reach") >= 2 * size).isEmpty():
+            return found
+        ahead = ranked.select("doc_id", (F.col("n") - size).alias("n"), F.col("rank").alias("next"))
+        ranked = _ranked_again(saved(ranked.join(ahead, ["doc_id", "n"]), "rank-pairs"), ["rank", "next"])
+        size *= 2

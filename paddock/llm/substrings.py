@@ -1,23 +1,21 @@
 """Removing long passages that occur more than once anywhere in a corpus.
 
-A suffix array would put equal passages next to each other, and prefix doubling would sort
-(position, rank) pairs until every position is unique or past the threshold.  Here the same
-ranks are taken for fewer and fewer positions over longer and longer prefixes:
-
-* A round looks at segments: runs of start positions that share an anchor, the place with the
-  least hash among the next ``window`` bytes.  Equal passages have equal anchors, wherever they
-  stand, so one rank for each segment does for all its positions.
-* The first rank compares the ``length - window + 1`` bytes from the anchor on; segments whose
-  rank is unique are done, since no passage from them can occur elsewhere.
-* The second rank adds every byte that passages from the segment can cover.  Where it repeats, the
+A suffix array puts equal passages next to each other.  It is built by prefix doubling (see
+:mod:`paddock.llm.doubling`), but not over every byte: a text is first cut into phrases at anchors, the
+places with the least hash among the next ``window`` bytes.  Equal passages have equal anchors,
+wherever they stand, so their phrases are equal too.
+
+* A segment is the run of start positions that share an anchor.  Its phrases are ranked over doubling
+  distances until they are unique or as long as a passage allows.  Segments with a unique rank are done,
+  since no passage from them can occur elsewhere.
+* Where a rank repeats, so may all bytes that passages from the segment can cover.  If they do, the
   whole segment is a repeat.
-* What is left holds an edge of a repeat, and goes on to the next round with a smaller window.  The
-  last window is one byte: a segment is then one position, its rank the passage itself.
+* What is left holds an edge of a repeat, and goes on to rounds with smaller windows, which compare
+  the bytes from the anchor on at once.  The last window is one byte: a segment is then one position.
 """
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paddock.llm.doubling import repeated_prefixes
 from paddock.llm.storage import saved, split_by_id
 
 #: Rows that a task gathers before it passes them on.
@@ -61,42 +60,68 @@ def segments(data: bytes, length: int, window: int, first: int = 0, last: int |
     return anchors[starts] + first, starts + first, ends + first
 
 
-def _ranked(docs: DataFrame, length: int, window: int, areas: bool) -> DataFrame:
-    """Segments with the hash of the bytes from the anchor on (``head``) and of all bytes (``whole``).
+def _digests(data: bytes, firsts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
+    """A hash of each of the given parts of ``data``."""
+    digest = xxhash.xxh3_64_intdigest
+    return np.array([digest(data[a:b], seed) for a, b in zip(firsts.tolist(), ends.tolist())], np.uint64).view(np.int64)
+
 
-    With ``areas``, ``docs`` holds the start positions to look at as an array of ``first``, ``last``.
+def _phrases(data: bytes, length: int, window: int) -> tuple[np.ndarray, ...]:
+    """The phrases of a text, each with its segment: ``n, first, last, reach, rank, whole``.
+
+    ``reach`` counts the phrases that lie in every passage of the segment and that those passages alone
+    decide.  Phrases behind the last passage's start have no segment, and reach 0.
     """
-    reach = length - window + 1
-    digest = xxhash.xxh3_64_intdigest
+    # An anchor is decided by the window and the seven bytes after it.
+    anchors, firsts, lasts = segments(data, window + 7, window)
+    n = np.arange(len(anchors) - 1)
+    own = np.searchsorted(firsts, len(data) - length, "right")
+    lasts = np.minimum(lasts, len(data) - length)
+    reach = np.searchsorted(anchors, anchors[:-1] + length - 2 * window - 7, "right") - n
+    reach[own:] = 0
+    whole = np.zeros(len(n), np.int64)
+    whole[:own] = _digests(data, firsts[:own], lasts[:own] + length, 1)
+    return n, firsts[:-1], lasts[:-1], reach, _digests(data, anchors[:-1], anchors[1:]), whole
+
+
+def _heads(data: bytes, length: int, window: int, first: int, last: int) -> tuple[np.ndarray, ...]:
+    """Segments from ``first`` to ``last``, hashed from the anchor on and as a whole: ``first, last, head, whole``."""
+    anchors, firsts, lasts = segments(data, length, window, first, last)
+    return (firsts, lasts, _digests(data, anchors, anchors + length - window + 1),
+            _digests(data, firsts, lasts + length, 1))
+
+
+def _rows(docs: DataFrame, length: int, window: int, areas: bool) -> DataFrame:
+    """The phrases of all texts or, with ``areas``, the segments in each text's ``areas`` of start positions."""
+    columns = ["first", "last", "head", "whole"] if areas else ["n", "first", "last", "reach", "rank", "whole"]
+
+    def frame(held: list[tuple]) -> pd.DataFrame:
+        names, parts = zip(*held)
+        found = pd.DataFrame({c: np.concatenate(part) for c, part in zip(columns, zip(*parts))})
+        owner = np.repeat(np.arange(len(names)), [len(part[0]) for part in parts])
+        found["doc_id"] = pd.Series(names, dtype=object).to_numpy()[owner]
+        return found
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             held, size = [], 0
             for name, text, *asked in batch.itertuples(index=False, name=None):
                 data = (text or "").encode("utf-8", "surrogatepass")
-                for spot in ([(a["first"], a["last"]) for a in asked[0]] if areas else [(0, None)]):
-                    anchors, firsts, lasts = segments(data, length, window, *spot)
-                    heads = [digest(data[a:a + reach]) for a in anchors.tolist()]
-                    wholes = [digest(data[a:b + length], 1) for a, b in zip(firsts.tolist(), lasts.tolist())]
-                    held.append((itertools.repeat(name, len(heads)), firsts, lasts, heads, wholes))
-                    size += len(heads)
+                if len(data) < length:
+                    continue
+                found = ([_heads(data, length, window, a["first"], a["last"]) for a in asked[0]] if areas
+                         else [_phrases(data, length, window)])
+                held += [(name, part) for part in found]
+                size += sum(len(part[0]) for part in found)
                 if size >= _FRAME_ROWS:
-                    yield _frame(held)
+                    yield frame(held)
                     held, size = [], 0
             if size:
-                yield _frame(held)
+                yield frame(held)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInPandas(run, f"doc_id {kind}, first int, last int, head bigint, whole bigint")
-
-
-def _frame(held: list[tuple]) -> pd.DataFrame:
-    """One frame of the segments found in several places."""
-    names, firsts, lasts, heads, wholes = zip(*held)
-    joined = itertools.chain.from_iterable
-    return pd.DataFrame({"doc_id": list(joined(names)), "first": np.concatenate(firsts), "last": np.concatenate(lasts),
-                         "head": np.fromiter(joined(heads), np.uint64).view(np.int64),
-                         "whole": np.fromiter(joined(wholes), np.uint64).view(np.int64)})
+    types = {"head": "bigint", "rank": "bigint", "whole": "bigint"}
+    return docs.mapInPandas(run, ", ".join([f"{c} {types.get(c, 'int')}" for c in columns] + [f"doc_id {kind}"]))
 
 
 def _without(data: bytes, spans: list[tuple[int, int]], min_words: int = 0) -> tuple[bytes, list[dict]]:
@@ -116,18 +141,22 @@ def _without(data: bytes, spans: list[tuple[int, int]], min_words: int = 0) -> t
 
 
 def repeated_segments(docs: DataFrame, length: int, keep_first: bool = False,
-                      windows: tuple[int, ...] = (128, 12, 1)) -> DataFrame:
+                      windows: tuple[int, ...] | None = None) -> DataFrame:
     """Runs ``first`` to ``last`` of start positions whose ``length``-byte passages occur elsewhere too.
 
     ``docs`` has ``doc_id`` and ``text``.  With ``keep_first``, only positions whose passage also occurs in
     a document with a smaller id, or earlier in the same one.  ``windows`` must end with 1; each is one round.
+    The first may be at most half of ``length`` less four, so that passages hold whole phrases.
     """
     repeats, rows = [], docs
-    for window in windows:
-        ranked = saved(_ranked(rows, length, window, rows is not docs), "ranks")
-        # Stored, so that the join below reads both sides from shuffles and Spark can split a hot rank.
-        shared = saved(ranked.groupBy("head").count().where("count > 1").select("head"), "shared-ranks")
-        left = saved(ranked.join(shared, "head", "left_semi"), "segments")
+    for window in windows or (min(128, length // 4), 12, 1):
+        found = saved(_rows(rows, length, window, rows is not docs), "segments")
+        if rows is docs:
+            left = saved(repeated_prefixes(found), "repeated-segments")
+        else:
+            # Stored, so that the join below reads both sides from shuffles and Spark can split a hot hash.
+            shared = saved(found.groupBy("head").count().where("count > 1").select("head"), "shared-heads")
+            left = saved(found.join(shared, "head", "left_semi"), "repeated-segments")
         wholes = saved(left.groupBy("head", "whole")
                        .agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "first", "last")).alias("one")),
                        "passages")

@@ -1,0 +1,45 @@
+"""Ranks by prefix doubling against a plain count of all prefixes."""
+
+from __future__ import annotations
+
+import random
+from collections import Counter
+
+from paddock.llm import substrings
+from paddock.llm.doubling import repeated_prefixes
+
+SCHEMA = "doc_id bigint, n int, reach int, rank bigint, note string"
+
+
+def test_repeated_prefixes_match_a_plain_count(spark):
+    rng = random.Random(4)
+    shared = rng.choices(range(3), k=30)
+    texts = [rng.choices(range(3), k=rng.randrange(1, 12)) + shared[rng.randrange(9):] for _ in range(12)]
+    texts += [shared, shared, [7] * 20, [9], []]
+    places = [(d, n, min(rng.choice([0, 1, 2, 3, 5, 8, 11]), len(text) - n), text) for d, text in enumerate(texts)
+              for n in range(len(text))]
+    rows = spark.createDataFrame([(d, n, reach, text[n], f"{d}:{n}") for d, n, reach, text in places], SCHEMA)
+    found = {r["note"]: r["head"] for r in repeated_prefixes(rows).collect()}
+
+    sizes = {f"{d}:{n}": 1 << reach.bit_length() - 1 for d, n, reach, _ in places if reach}
+    prefixes = {f"{d}:{n}": tuple(text[n:n + sizes[f"{d}:{n}"]]) for d, n, reach, text in places if reach}
+    # A prefix repeats if it stands anywhere else, also where fewer elements were asked for.
+    counts = {size: Counter(tuple(t[n:n + size]) for t in texts for n in range(len(t) - size + 1))
+              for size in set(sizes.values())}
+    want = {place: prefix for place, prefix in prefixes.items() if counts[len(prefix)][prefix] > 1}
+    assert found.keys() == want.keys()
+    assert len(set(found.values())) == len(set(want.values())) == len({(found[p], want[p]) for p in want})
+    assert repeated_prefixes(rows.limit(0)).count() == 0
+
+
+def test_passages_are_found_with_any_first_window(spark):
+    rng = random.Random(8)
+    shared = "".join(rng.choices("abé ", k=90))
+    texts = [None, "", "short", "a" * 130, shared, "x" + shared[:61] + "y", "zz" + shared[20:79], shared[5:] + shared[:66]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    data = [(t or "").encode() for t in texts]
+    counts = Counter(d[i:i + 60] for d in data for i in range(len(d) - 59))
+    want = {(n, i) for n, d in enumerate(data) for i in range(len(d) - 59) if counts[d[i:i + 60]] > 1}
+    for windows in (None, (20, 1), (1,)):
+        rows = substrings.repeated_segments(docs, 60, windows=windows).collect()
+        assert {(r["doc_id"], i) for r in rows for i in range(r["first"], r["last"] + 1)} == want
