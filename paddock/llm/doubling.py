@@ -22,15 +22,16 @@ def _ranked_again(rows: DataFrame, keys: list[str]) -> DataFrame:
     return saved(rows.join(order, keys).drop(*keys).withColumnRenamed("_order", "rank"), "ranked-places")
 
 
-def repeated_prefixes(rows: DataFrame) -> DataFrame:
+def repeated_prefixes(rows: DataFrame, size: int = 1) -> DataFrame:
     """Places whose prefix occurs at another place too, with the prefix's class as ``head``.
 
     ``rows`` has one row for each place: ``doc_id``; ``n``, its number in the document, without gaps;
-    ``rank``, any value that equal elements share; and ``reach``, how many elements to compare from there
-    on.  The prefix is the largest power of two within ``reach``.  A place with reach 0 only serves the
-    prefixes of others.  Other columns are kept; no rows give no rows.
+    ``rank``, any value that places with the same first ``size`` elements share; and ``reach``, how many
+    elements to compare from there on.  The prefix is ``size``, doubled as often as ``reach`` allows.  A place
+    with less reach than ``size`` only serves the prefixes of others.  Other columns are kept; no rows give
+    no rows.  The result reads stored tables, so it need not be stored again.
     """
-    ranked, size, found = _ranked_again(rows, ["rank"]), 1, None
+    ranked, found = _ranked_again(rows, ["rank"]), None
     while True:
         done = (ranked.where((F.col("reach") >= size) & (F.col("reach") < 2 * size))
                 .withColumn("head", F.xxhash64(F.lit(size), "rank")).drop("n", "rank", "reach"))

@@ -5,8 +5,8 @@ A suffix array puts equal passages next to each other.  It is built by prefix do
 places with the least hash among the next ``window`` bytes.  Equal passages have equal anchors,
 wherever they stand, so their phrases are equal too.
 
-* A segment is the run of start positions that share an anchor.  Its phrases are ranked over doubling
-  distances until they are unique or as long as a passage allows.  Segments with a unique rank are done,
+* A segment is the run of start positions that share an anchor.  Its phrases, two at first, are ranked over
+  doubling distances until they are unique or as long as a passage allows.  Segments with a unique rank are done,
   since no passage from them can occur elsewhere.
 * Where a rank repeats, so may all bytes that passages from the segment can cover.  If they do, the
   whole segment is a repeat.
@@ -69,19 +69,20 @@ def _digests(data: bytes, firsts: np.ndarray, ends: np.ndarray, seed: int = 0) -
 def _phrases(data: bytes, length: int, window: int) -> tuple[np.ndarray, ...]:
     """The phrases of a text, each with its segment: ``n, first, last, reach, rank, whole``.
 
+    ``rank`` is a hash of the phrase and the next.
     ``reach`` counts the phrases that lie in every passage of the segment and that those passages alone
     decide.  Phrases behind the last passage's start have no segment, and reach 0.
     """
     # An anchor is decided by the window and the seven bytes after it.
     anchors, firsts, lasts = segments(data, window + 7, window)
-    n = np.arange(len(anchors) - 1)
+    n = np.arange(len(anchors) - 2)
     own = np.searchsorted(firsts, len(data) - length, "right")
     lasts = np.minimum(lasts, len(data) - length)
-    reach = np.searchsorted(anchors, anchors[:-1] + length - 2 * window - 7, "right") - n
+    reach = np.searchsorted(anchors, anchors[:-2] + length - 2 * window - 7, "right") - n
     reach[own:] = 0
     whole = np.zeros(len(n), np.int64)
     whole[:own] = _digests(data, firsts[:own], lasts[:own] + length, 1)
-    return n, firsts[:-1], lasts[:-1], reach, _digests(data, anchors[:-1], anchors[1:]), whole
+    return n, firsts[:-2], lasts[:-2], reach, _digests(data, anchors[:-2], anchors[2:]), whole
 
 
 def _heads(data: bytes, length: int, window: int, first: int, last: int) -> tuple[np.ndarray, ...]:
@@ -146,13 +147,13 @@ def repeated_segments(docs: DataFrame, length: int, keep_first: bool = False,
 
     ``docs`` has ``doc_id`` and ``text``.  With ``keep_first``, only positions whose passage also occurs in
     a document with a smaller id, or earlier in the same one.  ``windows`` must end with 1; each is one round.
-    The first may be at most half of ``length`` less four, so that passages hold whole phrases.
+    The first may be at most a third of ``length - 7``, so that every passage holds two whole phrases.
     """
     repeats, rows = [], docs
-    for window in windows or (min(128, length // 4), 12, 1):
+    for window in windows or (min(128, (length - 7) // 3), 12, 1):
         found = saved(_rows(rows, length, window, rows is not docs), "segments")
         if rows is docs:
-            left = saved(repeated_prefixes(found), "repeated-segments")
+            left = repeated_prefixes(found, size=2)
         else:
             # Stored, so that the join below reads both sides from shuffles and Spark can split a hot hash.
             shared = saved(found.groupBy("head").count().where("count > 1").select("head"), "shared-heads")

@@ -40,6 +40,6 @@ def test_passages_are_found_with_any_first_window(spark):
     data = [(t or "").encode() for t in texts]
     counts = Counter(d[i:i + 60] for d in data for i in range(len(d) - 59))
     want = {(n, i) for n, d in enumerate(data) for i in range(len(d) - 59) if counts[d[i:i + 60]] > 1}
-    for windows in (None, (20, 1), (1,)):
+    for windows in (None, (17, 1), (1,)):
         rows = substrings.repeated_segments(docs, 60, windows=windows).collect()
         assert {(r["doc_id"], i) for r in rows for i in range(r["first"], r["last"] + 1)} == want
