@@ -1,8 +1,11 @@
 """Document fingerprints that keep a fixed share of all shingle hashes.
 
-Whether a hash is kept depends on the hash alone.  So the fingerprint of a union is the union
-of the fingerprints, and the share of a short text found in a long one can be estimated, which
-sketches of a fixed size can't do.  Everything here is a Spark expression.
+Whether a hash is kept depends on the hash alone.  So the fingerprints of several texts can be merged,
+and the share of a short text found in a long one can be estimated, which sketches of a fixed size
+can't do.  The one exception is a text's least hash, which is always kept: a union of fingerprints can
+hold such hashes of its parts, and a text of few words may have no other, so that a long text that holds
+it shows no likeness.  That is so for most texts of 5 words, and for one in a hundred of 20 words.
+Everything here is a Spark expression.
 """
 
 from __future__ import annotations
