@@ -81,6 +81,12 @@ def test_close_fingerprints_are_all_found(spark):
     assert {tuple(r) for r in got} == want and len(got) == len(want)
 
 
+def test_index_of_fingerprints_is_never_broadcast(spark, capsys):
+    simhash.close_pairs(spark.range(100).select(F.col("id").alias("fingerprint"))).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def plain_passages(text, items):
     words = decontamination.words_of(text)
     hit, found = set(), set()
