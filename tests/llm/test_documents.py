@@ -87,6 +87,11 @@ def test_index_of_fingerprints_is_never_broadcast(spark, capsys):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_documents_and_their_groups_are_never_broadcast(spark, capsys):
+    simhash.near_duplicates(table(spark, ["a b c d", "a b c d", "e f g", None])).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def plain_passages(text, items):
     words = decontamination.words_of(text)
     hit, found = set(), set()
