@@ -360,7 +360,36 @@ def test_passages_repeat_across_line_ends(spark):
     assert all(len({words for _, words, _ in group}) == 1 for group in found.values())
     assert {(d, gone) for group in found.values() for d, words, gone in group if words[0] != "-"} == \
         {(d, d >= 23) for d in range(3, 43)}
-    assert sorted(r["first"] for r in rows if r["doc_id"] == 2) == [0, 40, 80]
+    assert sorted(r["first"] for r in rows if r["doc_id"] == 2) == [0, 40, 80, 120]
+
+
+def test_every_repeated_run_of_words_is_in_a_passage(spark):
+    rng = random.Random(12)
+    fresh = lambda n: [f"w{rng.getrandbits(40)}" for _ in range(n)]
+    shared = [fresh(n) for n in (20, 21, 25, 30, 38, 60, 19)]
+    texts = [fresh(rng.randrange(12)) + rng.choice(shared)[rng.choice([0, 0, 3]):] + fresh(rng.randrange(4))
+             + rng.choice(shared) + fresh(rng.randrange(12)) for _ in range(60)]
+    texts += [texts[0], shared[0], shared[5], list("abcde") * 9]
+    found = defaultdict(list)
+    for r in paragraphs.repeated_passages(table(spark, [" ".join(t) for t in texts])).collect():
+        text = " ".join(texts[r["doc_id"]])
+        first = len(text[:r["first"]].split())
+        found[r["doc_id"]].append((first, first + len(text[r["first"]:r["end"]].split()), r["cluster"]))
+    places = defaultdict(list)
+    for n, words in enumerate(texts[:-1]):
+        for k in range(len(words) - 19):
+            places[tuple(words[k:k + 20])].append((n, k))
+    repeated = [at for at in places.values() if len(at) > 1]
+    assert len(repeated) > 100
+    for at in repeated:
+        clusters = [{c for first, end, c in found[n] if first <= k and k + 20 <= end} for n, k in at]
+        assert set.intersection(*clusters)
+    # Nothing else is reported: the words of every passage stand in another one of its cluster.
+    members = defaultdict(list)
+    for n, parts in found.items():
+        for first, end, cluster in parts:
+            members[cluster].append(tuple(texts[n][first:end]))
+    assert all(len(m) > 1 and len(set(m)) == 1 and len(m[0]) >= 20 for m in members.values())
 
 
 def test_languages_are_told_apart_on_held_out_documents(spark):
