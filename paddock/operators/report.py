@@ -88,7 +88,8 @@ def join_full_outer(races: DataFrame, results: DataFrame) -> DataFrame:
     shared = (set(races.columns) & set(results.columns)) - {"raceId"}
     races = races.withColumnsRenamed({c: f"{c}_race" for c in shared})
     results = results.withColumnsRenamed({c: f"{c}_result" for c in shared})
-    with_race = results.join(races, "raceId", "left")
+    # Races are looked up in memory, so the results of a race, however many, are never sorted.
+    with_race = results.join(races.hint("shuffle_hash"), "raceId", "left")
     result_ids = results.select("raceId").distinct()
     lonely = races.join(result_ids, "raceId", "left_anti")
     race_cols = [c for c in races.columns if c != "raceId"]
