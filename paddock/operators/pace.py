@@ -23,7 +23,7 @@ def lap_gaps(clean_races: DataFrame, clean_results: DataFrame, entries: DataFram
     best = laps.groupBy("raceId").agg(F.min("lap").alias("best"))
     known = clean_races.select("raceId").distinct()
     listed = entries.select(*[integer_rule(c).alias(c) for c in ("raceId", "driverId", "constructorId")]).dropna().distinct()
-    return (listed.join(laps, ["raceId", "driverId"]).join(best.join(known, "raceId", "left_semi"), "raceId")
+    return (listed.join(laps, ["raceId", "driverId"]).join(best.join(known, "raceId", "left_semi").hint("shuffle_hash"), "raceId")
             .select("raceId", "driverId", "constructorId", (100 * (F.col("lap") / F.col("best") - 1)).alias("gap")))
 
 

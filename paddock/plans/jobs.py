@@ -18,7 +18,7 @@ from paddock.plans import pipeline
 from paddock.session import work_folder
 from paddock.sinks import results_table, yearly_json
 from paddock.sources import landing
-from paddock.sources.tables import landing_files, raw_entries, raw_feed, raw_races, raw_results, stream_path
+from paddock.sources.tables import dealt, landing_files, raw_entries, raw_feed, raw_races, raw_results, stream_path
 from paddock.streaming import alarms
 from paddock.streaming import feed as feed_stream
 from paddock.streaming import landing as landing_stream
@@ -29,6 +29,12 @@ def _clean(spark: SparkSession, data_dir: str, style: str = "observed"):
             cleaning.clean_results(raw_results(spark, data_dir), style))
 
 
+def _clean_by_driver(spark: SparkSession, data_dir: str, style: str = "observed"):
+    """The clean tables, with the results of a driver in a race in one task."""
+    races, results = _clean(spark, data_dir, style)
+    return races, dealt(results, raw_results(spark, data_dir), "raceId", "driverId")
+
+
 # --- column rules, one at a time ------------------------------------------
 
 def require_integers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,7 +229,8 @@ def duplicate_race_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_result_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw result rows delivered more than once."""
-    return diagnostics.duplicate_result_rows(raw_results(spark, data_dir))
+    rows = raw_results(spark, data_dir)
+    return diagnostics.duplicate_result_rows(dealt(rows, rows, *rows.columns))
 
 
 def reused_result_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,7 +272,7 @@ def title_decider(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def driver_car_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lap-time gaps split into an effect of each driver and one of each team."""
-    return pace.driver_car_effects(pace.lap_gaps(*_clean(spark, data_dir, "milliseconds"), raw_entries(spark, data_dir)))
+    return pace.driver_car_effects(pace.lap_gaps(*_clean_by_driver(spark, data_dir, "milliseconds"), raw_entries(spark, data_dir)))
 
 
 def driver_strength(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,7 +282,7 @@ def driver_strength(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def teammate_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per season, team and driver: how often they finished ahead of all teammates."""
-    return championship.teammate_comparison(*_clean(spark, data_dir), raw_entries(spark, data_dir))
+    return championship.teammate_comparison(*_clean_by_driver(spark, data_dir), raw_entries(spark, data_dir))
 
 
 def winning_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,7 +292,7 @@ def winning_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lap_record_progression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every race that beat its event's lap record, and who did it."""
-    return championship.lap_record_progression(*_clean(spark, data_dir, "milliseconds"))
+    return championship.lap_record_progression(*_clean_by_driver(spark, data_dir, "milliseconds"))
 
 
 def event_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
