@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.rules import integer_rule, number_rule
 from paddock.operators.report import compose_timestamp
+from paddock.sources.tables import dealt, stored
 
 #: Points are summed as decimals, so that halves and thirds add up exactly.
 _POINTS = "decimal(28,9)"
@@ -29,10 +30,9 @@ def race_points(entries: DataFrame) -> DataFrame:
     Every entry adds its points once; points that don't read as a number count as 0.
     """
     points = F.coalesce(number_rule("points").try_cast(_POINTS), F.lit(0).cast(_POINTS))
-    return (entries.select(*[integer_rule(c).alias(c) for c in ("raceId", "driverId", "constructorId")],
-                           points.alias("points"))
-            .where(F.col("raceId").isNotNull())
-            .groupBy("raceId", "driverId", "constructorId").agg(F.sum("points").alias("points")))
+    ids = ["raceId", "driverId", "constructorId"]
+    rows = entries.select(*[integer_rule(c).alias(c) for c in ids], points.alias("points")).where(F.col("raceId").isNotNull())
+    return dealt(rows, entries, *ids).groupBy(*ids).agg(F.sum("points").alias("points"))
 
 
 def season_standings(clean_races: DataFrame, entries: DataFrame) -> DataFrame:
@@ -149,13 +149,13 @@ def teammate_comparison(clean_races: DataFrame, clean_results: DataFrame, entrie
               .groupBy("raceId", "driverId").agg(F.min("position").alias("place")))
     listed = race_points(entries).select("raceId", "driverId", "constructorId").dropna()
     team = ["raceId", "constructorId"]
-    rows = listed.join(places, ["raceId", "driverId"]).withColumns({
-        "_drivers": F.count("*").over(Window.partitionBy(*team)),
-        "_best": F.min("place").over(Window.partitionBy(*team)),
-        "_level": F.count("*").over(Window.partitionBy(*team, "place")),
-    })
+    rows = stored(listed.join(places, ["raceId", "driverId"]), "places")
+    # One row per team and race, looked up in memory: the drivers of a race, however many, are never sorted.
+    levels = rows.groupBy(*team, "place").agg(F.count("*").alias("n"))
+    teams = (levels.groupBy(*team).agg(F.sum("n").alias("_drivers"), F.min("place").alias("_best"), F.min_by("n", "place").alias("_level"))
+             .where(F.col("_drivers") > 1).join(race_seasons(clean_races), "raceId"))
     ahead = (F.col("place") == F.col("_best")) & (F.col("_level") == 1)
-    return (rows.where(F.col("_drivers") > 1).join(race_seasons(clean_races), "raceId")
+    return (rows.join(teams.hint("shuffle_hash"), team)
             .groupBy("season", "constructorId", "driverId")
             .agg(F.count("*").alias("races"), F.count_if(ahead).alias("races_ahead"))
             .withColumn("share_ahead", F.col("races_ahead") / F.col("races")))

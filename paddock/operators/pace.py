@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.functions.rules import integer_rule
-from paddock.sources.tables import stored
+from paddock.sources.tables import dealt, stored
 
 #: Teams whose effects are solved for together; their matrix has this many rows and columns at most.
 MOST_TEAMS = 1_000
@@ -22,7 +22,8 @@ def lap_gaps(clean_races: DataFrame, clean_results: DataFrame, entries: DataFram
     laps = clean_results.where("fastestLapTime > 0").groupBy("raceId", "driverId").agg(F.min("fastestLapTime").alias("lap"))
     best = laps.groupBy("raceId").agg(F.min("lap").alias("best"))
     known = clean_races.select("raceId").distinct()
-    listed = entries.select(*[integer_rule(c).alias(c) for c in ("raceId", "driverId", "constructorId")]).dropna().distinct()
+    ids = ["raceId", "driverId", "constructorId"]
+    listed = dealt(entries.select(*[integer_rule(c).alias(c) for c in ids]).dropna(), entries, *ids).distinct()
     return (listed.join(laps, ["raceId", "driverId"]).join(best.join(known, "raceId", "left_semi").hint("shuffle_hash"), "raceId")
             .select("raceId", "driverId", "constructorId", (100 * (F.col("lap") / F.col("best") - 1)).alias("gap")))
 
