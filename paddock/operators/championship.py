@@ -203,7 +203,7 @@ def lap_record_progression(clean_races: DataFrame, clean_results: DataFrame) ->
                .where(F.col("previous_ms").isNull() | (F.col("record_ms") < F.col("previous_ms"))))
     races = named.join(records, [*moment, "record_ms"])
     # Only drivers level with the race's best lap are gathered.
-    holders = (laps.join(best, "raceId").where(F.col("_lap") == F.col("record_ms"))
+    holders = (laps.join(best.hint("shuffle_hash"), "raceId").where(F.col("_lap") == F.col("record_ms"))
                .groupBy("raceId").agg(F.array_sort(F.collect_set("driverId")).alias("driver_ids")))
     return (races.join(holders, "raceId")
             .select("event", "raceId", "race_start", "record_ms", "previous_ms", "driver_ids"))
