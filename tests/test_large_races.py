@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paddock.operators import championship, pace, report
+from paddock.plans import jobs
 from paddock.sources import tables
 
 RACES = "raceId bigint, year bigint, round bigint, name string, date date, time string"
@@ -47,3 +48,13 @@ def test_teammates_are_compared_without_sorting_a_race(spark, clean, capsys):
 def test_record_holders_are_found_without_sorting_a_race(clean, capsys):
     championship.lap_record_progression(*clean).explain()
     assert "ShuffledHashJoin" in capsys.readouterr().out
+
+
+def test_repeated_rows_are_counted_in_shares(spark, scratch, capsys):
+    row = ("1", "2", None, " 3", "1:29.7")
+    rows = spark.createDataFrame([row, row, (*row[:4], None)], ", ".join(f"{c} string" for c in tables.RESULTS_COLUMNS))
+    rows.write.parquet(f"{scratch}/results.parquet")
+    found = jobs.duplicate_result_rows(spark, scratch)
+    found.explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert [tuple(r) for r in found.collect()] == [(*row, 2)]
