@@ -335,6 +335,13 @@ def test_repeated_paragraphs_match_comparing_all_pairs(spark):
     assert all(texts[r["doc_id"]][r["first"]:r["end"]] == texts[r["doc_id"]].split("\n")[r["paragraph"]] for r in rows)
 
 
+def test_buckets_with_the_same_paragraphs_are_compared_once(spark):
+    members = spark.createDataFrame([(b, k) for b, keys in enumerate(([1, 2], [1, 2], [2, 3], [1, 2])) for k in keys], "bucket bigint, key bigint")
+    sets = spark.createDataFrame([(1, [5, 6, 7]), (2, [5, 6, 7, 8]), (3, [5, 6, 7, 8, 9])], "key bigint, shingles array<bigint>")
+    links = paragraphs.similar_links(members, sets, 0.7).collect()
+    assert sorted(sorted(link) for link in links) == [[1, 2], [2, 3]]
+
+
 def test_short_paragraphs_repeat_word_for_word(spark):
     texts = ["All rights reserved.\nfirst", "second\n\nall  rights reserved.", "all rights\n \nthird", "x\nx", None]
     rows = paragraphs.repeated_paragraphs(table(spark, texts)).collect()
