@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 from collections import Counter, defaultdict
+from urllib.parse import urlparse
 
 import pytest
 import sentencepiece
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from paddock.llm import (decontamination, jobs, language, packing, paragraphs, sharding, simhash, sketches, substrings,
                          token_counts)
 from paddock.llm.components import connected_components
+from paddock.session import checkpoint_root
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, fingerprint int, bucket int, shard string"
 
@@ -342,6 +344,14 @@ def test_buckets_with_the_same_paragraphs_are_compared_once(spark):
     assert sorted(sorted(link) for link in links) == [[1, 2], [2, 3]]
 
 
+def test_the_table_of_all_anchors_is_removed(spark):
+    folder = urlparse(checkpoint_root(spark)).path
+    before = set(os.listdir(folder))
+    rows = paragraphs.repeated_passages(table(spark, [" ".join(f"w{n}" for n in range(30))] * 2))
+    made = set(os.listdir(folder)) - before
+    assert rows.count() and made and not any(name.startswith("anchored-passages") for name in made)
+
+
 def test_short_paragraphs_repeat_word_for_word(spark):
     texts = ["All rights reserved.\nfirst", "second\n\nall  rights reserved.", "all rights\n \nthird", "x\nx", None]
     rows = paragraphs.repeated_paragraphs(table(spark, texts)).collect()
